@@ -1,0 +1,17 @@
+"""DuckDB statements that state what some jobs return, kept beside the jobs.
+
+Each ``sql/<name>.sql`` file computes the result of the job of the same name
+over the tables registered as views under their own names. They are test
+oracles only: independent formulations (window functions, integer cents)
+of the same rules.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
