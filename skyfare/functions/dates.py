@@ -59,7 +59,14 @@ def utc_date_of_timestamp(ts: Column) -> Column:
     return utc_day_of_epoch(F.unix_seconds(ts))
 
 
+# Largest epoch second Spark's microsecond timestamps can hold.
+MAX_EPOCH_SECONDS = 9_223_372_036_854
+
+
 def epoch_text_to_timestamp(text: Column) -> Column:
-    """Epoch seconds written as decimal digits only, as an instant; other text gives null."""
-    digits = F.when(text.rlike("^[0-9]+$"), text)
-    return F.timestamp_seconds(digits.try_cast("long"))
+    """Epoch seconds written as decimal digits only, as an instant; other text gives null.
+
+    Values beyond the timestamp range also give null rather than failing the job.
+    """
+    seconds = F.when(text.rlike("^[0-9]+$"), text).try_cast("long")
+    return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
