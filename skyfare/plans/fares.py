@@ -235,3 +235,16 @@ def arrival_day_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
     return fare_reports.approx_destinations(loaded_facts(spark, folder))
+
+
+# -- price model ---------------------------------------------------------------
+
+def predict_quote_price(spark: SparkSession, folder: str, cutoff=RUN_DATE) -> DataFrame:
+    """Train on facts pulled before ``cutoff`` and predict the price of every later fact."""
+    from skyfare.functions.dates import as_date
+    from skyfare.operators import prediction
+
+    h = history(spark, folder)
+    model = prediction.fit_price_model(h.filter(F.col(deals.PULL) < as_date(cutoff)))
+    recent = h.filter(F.col(deals.PULL) >= as_date(cutoff))
+    return prediction.predict_prices(model, recent).select("quote_id", "quote_price", "predicted_price")
