@@ -68,5 +68,5 @@ def epoch_text_to_timestamp(text: Column) -> Column:
 
     Values beyond the timestamp range also give null rather than failing the job.
     """
-    seconds = F.when(text.rlike("^[0-9]+$"), text).try_cast("long")
+    seconds = F.when(text.rlike(r"^[0-9]+\z"), text).try_cast("long")
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))

@@ -14,7 +14,7 @@ def split_lines(text: Column) -> Column:
     One final terminator ends the last line rather than starting an empty one,
     and an empty text has no lines.
     """
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
     return F.when(text.isNull() | (F.length(text) == 0), F.array().cast("array<string>")) \
         .otherwise(F.split(body, LINE_BREAK, -1))
 
@@ -25,11 +25,11 @@ def plain_decimal(text: Column) -> Column:
     White space around the number is ignored; commas, words, exponents and
     empty text are not numbers here.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    plain = F.when(trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), trimmed)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
+    plain = F.when(trimmed.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), trimmed)
     return plain.try_cast("double")
 
 
 def trimmed(text: Column) -> Column:
     """Text without surrounding white space (spaces, tabs and line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")

@@ -103,10 +103,15 @@ def parse_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def wall_clock(value) -> "F.Column":
+    """A load time without zone, the same whatever the session time zone is."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def fact_expressions(loaded_at) -> dict:
     """Fact columns by name over a classified row; offer fields are null unless ``ok``."""
-    if isinstance(loaded_at, str):
-        loaded_at = dt.datetime.fromisoformat(loaded_at)
     o = F.col("offer")
     departure = utc_date_key(o["dTimeUTC"])
     return {
@@ -119,7 +124,7 @@ def fact_expressions(loaded_at) -> dict:
         "date_arrival_key": utc_date_key(o["aTimeUTC"]),
         "quote_price": o["price"],
         "direct_flight": F.size(o["route"]) <= 1,
-        "quote_datetime": F.lit(loaded_at).cast("timestamp_ntz"),
+        "quote_datetime": wall_clock(loaded_at),
         "date_of_api_pull_key": F.col("pull_date"),
         "deep_link": o["deep_link"],
         "requested_origin": F.col("home_airport"),
