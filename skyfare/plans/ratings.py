@@ -13,7 +13,7 @@ REPORT_SCHEMA = "title string, qty_ratings bigint, avg_rating double"
 
 
 def load_ratings(spark: SparkSession, ratings_csv: str, movies_csv: str, database: str,
-                 location: str) -> DataFrame:
+                 location: str, null_value: str | None = None) -> DataFrame:
     """Read both exports as header CSV text, type the ratings, replace both tables.
 
     Tables are ``<database>.movies`` and ``<database>.ratings`` in the session
@@ -22,8 +22,8 @@ def load_ratings(spark: SparkSession, ratings_csv: str, movies_csv: str, databas
     same frames.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    movies = read_csv(spark, movies_csv)
-    typed = ops.type_ratings(read_csv(spark, ratings_csv))
+    movies = read_csv(spark, movies_csv, null_value=null_value)
+    typed = ops.type_ratings(read_csv(spark, ratings_csv, null_value=null_value))
     sinks.save_table(movies, f"{database}.movies", f"{location}/movies")
     sinks.save_table(typed, f"{database}.ratings", f"{location}/ratings")
     return spark.table(f"{database}.ratings")

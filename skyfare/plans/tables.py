@@ -23,9 +23,10 @@ def lines_containing(spark: SparkSession, folder: str, needle: str = "a") -> Dat
 
 
 def sample_and_tag(spark: SparkSession, csv_path: str, fraction: float = 0.1, seed: int = 123,
-                   show: bool = True) -> DataFrame:
+                   show: bool = True, null_value: str | None = None) -> DataFrame:
     """A seeded Bernoulli sample of a header CSV, each kept row given a random id."""
-    tagged = sampling.with_uuid(sampling.sample_rows(read_csv(spark, csv_path), fraction, seed))
+    raw = read_csv(spark, csv_path, null_value=null_value)
+    tagged = sampling.with_uuid(sampling.sample_rows(raw, fraction, seed))
     if show:
         sampling.preview(tagged, 10).show(truncate=False)
     return tagged
@@ -44,5 +45,5 @@ def with_row_uuid(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.with_uuid(read_table(spark, folder, "subscribed_users"))
 
 
-def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path)
+def read_header_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    return read_csv(spark, path, null_value=null_value)
