@@ -70,3 +70,15 @@ def epoch_text_to_timestamp(text: Column) -> Column:
     """
     seconds = F.when(text.rlike(r"^[0-9]+\z"), text).try_cast("long")
     return F.when(seconds <= MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
+
+
+def weekend_calendar(dates, date_col: str = "as_of", weeks: int = 4):
+    """The next ``weeks`` Friday-to-Sunday windows of every date in a DataFrame.
+
+    Adds ``week`` (1..weeks), ``friday`` and ``sunday`` per input row by
+    exploding a sequence, so no calendar table is joined.
+    """
+    week = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("week")
+    with_week = dates.select("*", week)
+    friday = weekend_friday(F.col(date_col), F.col("week"))
+    return with_week.select("*", friday.alias("friday"), F.date_add(friday, 2).alias("sunday"))

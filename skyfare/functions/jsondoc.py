@@ -54,3 +54,8 @@ def is_single_object(body: Column) -> Column:
 def has_member(body: Column, name: str) -> Column:
     """True when the top-level JSON object has a member called ``name`` (case-sensitive)."""
     return F.array_contains(F.json_object_keys(body), name)
+
+
+def is_direct(route: Column) -> Column:
+    """A fare is direct when its route has at most one leg (an empty route counts as direct)."""
+    return F.size(route) <= 1

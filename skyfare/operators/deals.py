@@ -80,6 +80,29 @@ def generate_deals(facts: DataFrame, as_of) -> DataFrame:
     return score_routes(facts, as_of).select(*DEAL_COLUMNS)
 
 
+def with_route_stats(facts: DataFrame) -> DataFrame:
+    """Add the route's rounded mean, min and max to every fact row (window form).
+
+    The frame is the whole route. This keeps every row, so a route's history
+    sits in one task; :func:`score_routes` computes the same values with a
+    partial aggregate and should be preferred when one row per route is
+    wanted.
+    """
+    w = Window.partitionBy(*ROUTE)
+    return facts.select(
+        "*",
+        rounded_mean(F.sum("quote_price").over(w), F.count("quote_price").over(w)).alias("average_price"),
+        as_price(F.min("quote_price").over(w)).alias("min_price"),
+        as_price(F.max("quote_price").over(w)).alias("max_price"),
+    )
+
+
+def latest_per_route(facts: DataFrame) -> DataFrame:
+    """The route's latest row (latest pull, then lowest price, then lowest id), window form."""
+    w = Window.partitionBy(*ROUTE).orderBy(F.col(PULL).desc(), F.col("quote_price").asc(), F.col("quote_id").asc())
+    return facts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def route_day_partials(facts: DataFrame, route=ROUTE) -> DataFrame:
     """Per route and pull day: sum, count, min, max and the day's best fare.
 
@@ -161,16 +184,31 @@ def top_deals(deals: DataFrame, k: int = 3, origin: str = "origin_airport_cd") -
     return deals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def attach_links(top: DataFrame, facts: DataFrame, deal_date) -> DataFrame:
+def attach_links(top: DataFrame, facts: DataFrame, deal_date, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Add ``deep_link`` from every fact of the route pulled on the deal date.
 
     A deal with k such facts gives k rows; a deal with none keeps one row with
     a null link. The shown price stays the scored one. Facts are cut to the
     deal date before the join, which prunes the fact table to one partition.
+
+    Top deals hold at most k rows per origin. When they number at most
+    ``broadcast_rows`` (checked on a checkpointed copy), they are broadcast
+    and the day's facts are matched where they lie, so a route holding a
+    large share of the day never lands in one task; deals without a match
+    are added back by an anti join on the few matched keys. Beyond that
+    size the plain left join runs, with adaptive execution deciding.
     """
+    keys = [*ROUTE, "deal_date"]
     links = (facts.filter(F.col(PULL) == as_date(deal_date))
              .select(*ROUTE, F.col(PULL).alias("deal_date"), "deep_link"))
-    return top.join(links, [*ROUTE, "deal_date"], "left").select(*top.columns, "deep_link")
+    top = top.checkpoint()
+    if top.limit(broadcast_rows + 1).count() > broadcast_rows:
+        return top.join(links, keys, "left").select(*top.columns, "deep_link")
+    matched = links.join(F.broadcast(top), keys, "inner").select(*top.columns, "deep_link")
+    matched_keys = matched.select(*keys).distinct()
+    unmatched = (top.join(matched_keys, keys, "left_anti")
+                 .select(*top.columns, F.lit(None).cast("string").alias("deep_link")))
+    return matched.unionByName(unmatched)
 
 
 def latest_quotes(facts: DataFrame, as_of) -> DataFrame:

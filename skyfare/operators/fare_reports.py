@@ -73,3 +73,39 @@ def approx_destinations(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     return facts.groupBy("requested_origin").agg(
         F.approx_count_distinct("destination_airport_cd", rsd).alias("n_destinations"),
         F.count(F.lit(1)).alias("n_facts"))
+
+
+def route_price_trend(facts: DataFrame, as_of, window_days: int = 28) -> DataFrame:
+    """Per route: least-squares slope of the daily cheapest fare over the last ``window_days``.
+
+    Days are pull days strictly before ``as_of``; the slope is in euros per
+    day (negative means falling fares) and is null with fewer than two days.
+    Facts shrink to one row per route and day before the per-route fit, so a
+    hot route is combined map-side.
+    """
+    from skyfare.functions.dates import as_date
+    end = as_date(as_of)
+    recent = facts.filter((F.col(PULL) < end) & (F.col(PULL) >= F.date_sub(end, window_days)))
+    daily = recent.groupBy(*ROUTE, PULL).agg(F.min("quote_price").alias("day_min"))
+    x = F.unix_date(F.col(PULL)).cast("double")
+    y = F.col("day_min").cast("double")
+    agg = daily.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.regr_slope(y, x).alias("slope_per_day"),
+        F.max_by("day_min", PULL).alias("last_min_price"),
+        F.max(PULL).alias("last_pull"),
+    )
+    return agg.select(*ROUTE, "n_days", "slope_per_day", as_price(F.col("last_min_price")).alias("last_min_price"),
+                      "last_pull")
+
+
+def stale_routes(deals: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Deals whose scored fare was pulled more than ``max_age_days`` before the run date.
+
+    Old routes never leave the history, so their deals keep showing prices
+    nobody has confirmed recently; this lists them with the age in days.
+    """
+    age = F.datediff(F.col("deal_date"), F.col("scored_pull"))
+    return (deals.filter(age > max_age_days)
+            .select(*ROUTE, "deal_date", F.col("scored_pull").alias("scored_pull_date"),
+                    age.alias("age_days"), "quote_price", "deal_value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions.dates import utc_date_key
 from skyfare.functions.jsondoc import (REQUIRED_OFFER_FIELDS, RESPONSE,
-                                       has_member, is_single_object)
+                                       has_member, is_direct, is_single_object)
 from skyfare.functions.keys import REQUEST_KEY, request_quote_id
 
 LANDING_COLUMNS = REQUEST_KEY + ["url", "body", "error", "landed_at"]
@@ -91,16 +91,20 @@ def classify_responses(landed: DataFrame) -> DataFrame:
     return parse_once(result)
 
 
-def parse_once(df: DataFrame) -> DataFrame:
-    """Return ``df`` unchanged, but as the output of a one-row-per-row generator.
+def parse_once(df: DataFrame, passthrough=REQUEST_KEY) -> DataFrame:
+    """Return ``df`` unchanged, but with derived columns behind a one-row generator.
 
     Catalyst pushes a filter below the projections it reads from and inlines
     their expressions into the condition; for columns derived from a JSON
     parse that would run the parse again for every reference. Filters on a
     generator's output stay above it, so callers can filter on ``status`` and
-    the body is still parsed once.
+    the body is still parsed once. The ``passthrough`` columns (the request
+    key) are carried beside the generator unchanged, so filters on them, such
+    as a pull date, still reach the Parquet scan.
     """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    keep = [c for c in passthrough if c in df.columns]
+    rest = [c for c in df.columns if c not in keep]
+    return df.select(*keep, F.inline(F.array(F.struct(*rest)))).select(*df.columns)
 
 
 def wall_clock(value) -> "F.Column":
@@ -123,7 +127,7 @@ def fact_expressions(loaded_at) -> dict:
         "date_return_key": departure,
         "date_arrival_key": utc_date_key(o["aTimeUTC"]),
         "quote_price": o["price"],
-        "direct_flight": F.size(o["route"]) <= 1,
+        "direct_flight": is_direct(o["route"]),
         "quote_datetime": wall_clock(loaded_at),
         "date_of_api_pull_key": F.col("pull_date"),
         "deep_link": o["deep_link"],

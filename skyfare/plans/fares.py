@@ -248,3 +248,13 @@ def predict_quote_price(spark: SparkSession, folder: str, cutoff=RUN_DATE) -> Da
     model = prediction.fit_price_model(h.filter(F.col(deals.PULL) < as_date(cutoff)))
     recent = h.filter(F.col(deals.PULL) >= as_date(cutoff))
     return prediction.predict_prices(model, recent).select("quote_id", "quote_price", "predicted_price")
+
+
+def route_price_trend(spark: SparkSession, folder: str, as_of=RUN_DATE, window_days: int = 28) -> DataFrame:
+    """Slope of each route's daily cheapest fare over the weeks before the run date."""
+    return fare_reports.route_price_trend(history(spark, folder), as_of, window_days)
+
+
+def stale_routes_report(spark: SparkSession, folder: str, as_of=RUN_DATE, max_age_days: int = 30) -> DataFrame:
+    """Deals of the run date whose scored fare is older than ``max_age_days``."""
+    return fare_reports.stale_routes(deals.score_routes(history(spark, folder), as_of), max_age_days)

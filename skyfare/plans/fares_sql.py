@@ -366,7 +366,29 @@ SELECT to_timestamp(floor(epoch(landed_at) / 3600) * 3600) AS window_start,
        status, count(*) AS n_rows
 FROM all_classified GROUP BY ALL""")
 
+ROUTE_PRICE_TREND = (HISTORY_PREFIX + """,
+daily AS (SELECT origin_airport_cd, destination_airport_cd, date_of_api_pull_key AS d, min(quote_price) AS day_min
+          FROM history WHERE date_of_api_pull_key < DATE '2026-10-01'
+            AND date_of_api_pull_key >= DATE '2026-10-01' - INTERVAL 28 DAY GROUP BY ALL)
+SELECT origin_airport_cd, destination_airport_cd, count(*) AS n_days,
+       CASE WHEN count(*) >= 2 THEN regr_slope(CAST(day_min AS DOUBLE), CAST(d - DATE '1970-01-01' AS DOUBLE)) END
+         AS slope_per_day,
+       arg_max(day_min, d) AS last_min_price, max(d) AS last_pull
+FROM daily GROUP BY ALL""")
+
+STALE_ROUTES_REPORT = (HISTORY_PREFIX + "," + deals_sql("history", "2026-10-01") + """,
+scored AS (SELECT * FROM (SELECT origin_airport_cd AS o, destination_airport_cd AS d, date_of_api_pull_key AS p,
+                 row_number() OVER (PARTITION BY origin_airport_cd, destination_airport_cd
+                                    ORDER BY date_of_api_pull_key DESC, quote_price, quote_id) AS rn
+           FROM history WHERE date_of_api_pull_key < DATE '2026-10-01') WHERE rn = 1)
+SELECT deals.origin_airport_cd, deals.destination_airport_cd, deal_date, p AS scored_pull_date,
+       CAST(deal_date - p AS INTEGER) AS age_days, quote_price, deal_value
+FROM deals JOIN scored ON scored.o = deals.origin_airport_cd AND scored.d = deals.destination_airport_cd
+WHERE deal_date - p > 30""")
+
 ORACLES = {
+    "route_price_trend": ROUTE_PRICE_TREND,
+    "stale_routes_report": STALE_ROUTES_REPORT,
     "ingest_quotes_incremental": LOAD_QUOTE_FACTS,
     "stream_generate_deals": GENERATE_DEALS_AFTER_LOAD,
     "stream_response_status_hourly": STREAM_RESPONSE_STATUS_HOURLY,

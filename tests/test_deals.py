@@ -91,3 +91,25 @@ def test_scored_price_within_route_range(spark, data_root):
     bad = out.filter((F.col("quote_price") < F.col("min_price")) | (F.col("quote_price") > F.col("max_price")))
     assert bad.count() == 0
     assert out.count() == out.select("origin_airport_cd", "destination_airport_cd").distinct().count()
+
+
+def test_window_forms_compose_to_the_aggregate_scoring(spark, data_root):
+    from skyfare.plans import fares
+    as_of = d(2026, 6, 1)
+    legacy = spark.read.parquet(f"{data_root}/sf0.01/quote_fact.parquet")
+    hist = deals.history_before(legacy, as_of)
+    composed = deals.latest_per_route(deals.with_route_stats(hist)).select(
+        "origin_airport_cd", "destination_airport_cd", "quote_price", "average_price",
+        F.lit(as_of).alias("deal_date"),
+        (F.when(F.col("average_price") != 0, F.round((F.col("average_price") - F.col("quote_price")) / F.col("average_price"), 2))
+         .cast("decimal(12,2)")).alias("deal_value"),
+        "min_price", "max_price", "quote_id")
+    assert sorted(composed.collect()) == sorted(fares.generate_deals(spark, f"{data_root}/sf0.01").collect())
+
+
+def test_weekend_calendar(spark):
+    from skyfare.functions.dates import weekend_calendar
+    cal = weekend_calendar(spark.createDataFrame([(d(2021, 3, 3),)], "as_of date")).collect()
+    assert [(r["week"], r["friday"], r["sunday"]) for r in cal] == [
+        (1, d(2021, 3, 5), d(2021, 3, 7)), (2, d(2021, 3, 12), d(2021, 3, 14)),
+        (3, d(2021, 3, 19), d(2021, 3, 21)), (4, d(2021, 3, 26), d(2021, 3, 28))]
