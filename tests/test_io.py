@@ -74,3 +74,26 @@ def test_staging_skips_invalid_and_keeps_members(spark, tmp_dir):
     assert set(staged) == {"B", "E"}
     assert json.loads(staged["B"]["document"]) == {"b": [1, 2.5], "a": "x"}
     assert staged["B"]["document_key"] == "15-06-2026/A_B_1.json"
+
+
+def test_load_job_is_idempotent_and_covers_every_key(spark, data_root, tmp_dir):
+    from skyfare.plans import fares
+    folder = f"{data_root}/sf0.001"
+    landed = fares.landed(spark, folder)
+    facts_t, rejects_t = os.path.join(tmp_dir, "facts"), os.path.join(tmp_dir, "rejects")
+    landing.load_quote_facts_job(spark, landed, facts_t, rejects_t, dt.datetime(2026, 12, 1))
+    first = sorted(map(tuple, landing.read_facts(spark, facts_t).collect()))
+    landing.load_quote_facts_job(spark, landed, facts_t, rejects_t, dt.datetime(2026, 12, 1))
+    assert sorted(map(tuple, landing.read_facts(spark, facts_t).collect())) == first
+    n_rejects = spark.read.parquet(rejects_t).count()
+    n_current = fares.dedupe_quote_responses(spark, folder).count()
+    assert len(first) + n_rejects == n_current
+
+
+def test_backfill_job_writes_one_partition_per_day(spark, data_root, tmp_dir):
+    from skyfare.plans import fares
+    target = os.path.join(tmp_dir, "deals")
+    h = fares.history(spark, f"{data_root}/sf0.001")
+    landing.backfill_deals_job(h, dt.date(2026, 6, 1), dt.date(2026, 6, 5), target)
+    days = sorted(p for p in os.listdir(target) if p.startswith("deal_date="))
+    assert days == [f"deal_date=2026-06-0{i}" for i in range(1, 6)]
