@@ -130,3 +130,10 @@ def test_accepted_plus_rejected_cover_every_key(spark):
     rejects = responses.load_rejects(df).select(F.col("destination_airport").alias("d"))
     keys = [r["d"] for r in facts.unionByName(rejects).collect()]
     assert sorted(keys) == ["K01", "M03", "N01"]
+
+
+def test_link_with_quote_and_escaped_city_survive(spark):
+    # Made-up link containing an apostrophe and an escaped non-ASCII city name.
+    body = doc([offer(deep_link="https://www.fares.example.test/b?city=L'Aquila", cityTo="Terraøst")])
+    facts = responses.load_facts(spark.createDataFrame([row(body, "Q03")], LANDING), T0).collect()
+    assert facts[0]["deep_link"] == "https://www.fares.example.test/b?city=L'Aquila"
