@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyfare.functions.dates import as_date
 from skyfare.functions.money import as_price, deal_value, rounded_mean
+from skyfare.session import materialize
 
 ROUTE = ["origin_airport_cd", "destination_airport_cd"]
 PULL = "date_of_api_pull_key"
@@ -201,7 +202,7 @@ def attach_links(top: DataFrame, facts: DataFrame, deal_date, broadcast_rows: in
     keys = [*ROUTE, "deal_date"]
     links = (facts.filter(F.col(PULL) == as_date(deal_date))
              .select(*ROUTE, F.col(PULL).alias("deal_date"), "deep_link"))
-    top = top.checkpoint()
+    top = materialize(top)
     if top.limit(broadcast_rows + 1).count() > broadcast_rows:
         return top.join(links, keys, "left").select(*top.columns, "deep_link")
     matched = links.join(F.broadcast(top), keys, "inner").select(*top.columns, "deep_link")

@@ -53,3 +53,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     Each call gets its own suffix, so runs never see each other's files.
     """
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    Executors lost later recompute from the checkpoint files, not from the
+    sources; the folder is resolved first so a session without one still works.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
