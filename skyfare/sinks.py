@@ -60,8 +60,13 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", **p
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a small, bounded report as one CSV file with a header."""
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Write a small, bounded report as one CSV file with a header.
+
+    Text is written as is: the writer's default trimming of surrounding spaces
+    is switched off, since a trailing space makes a different title.
+    """
+    (report.coalesce(1).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json_lines(df: DataFrame, root: str, partition_by: str) -> None:

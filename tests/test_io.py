@@ -97,3 +97,13 @@ def test_backfill_job_writes_one_partition_per_day(spark, data_root, tmp_dir):
     landing.backfill_deals_job(h, dt.date(2026, 6, 1), dt.date(2026, 6, 5), target)
     days = sorted(p for p in os.listdir(target) if p.startswith("deal_date="))
     assert days == [f"deal_date=2026-06-0{i}" for i in range(1, 6)]
+
+
+def test_report_csv_keeps_surrounding_spaces(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "report")
+    report = spark.createDataFrame([("Same (2000) ", 3, 2.5), (" Lead", 1, None)],
+                                   "title string, qty_ratings bigint, avg_rating double")
+    sinks.write_report_csv(report, path)
+    back = spark.read.schema("title string, qty_ratings bigint, avg_rating double").option("header", True).csv(path)
+    assert sorted(map(tuple, back.collect())) == [(" Lead", 1, None), ("Same (2000) ", 3, 2.5)]
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1

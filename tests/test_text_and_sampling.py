@@ -42,3 +42,25 @@ def test_bernoulli_sample_size(spark):
     n = sampling.sample_rows(spark.range(20000), 0.1, 123).count()
     assert abs(n - 2000) <= 4 * (0.09 * 20000) ** 0.5
     assert sampling.preview(spark.range(3), 10).count() == 3
+
+
+def test_user_functions_as_columns(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("long")
+    def doubled(v: pd.Series) -> pd.Series:
+        return v * 2
+
+    df = spark.range(5)
+    assert [r["d"] for r in sampling.with_udf(df, "d", doubled, "long", "id").collect()] == [0, 2, 4, 6, 8]
+    plain = sampling.with_udf(df, "s", lambda v: f"#{v}", "string", "id").collect()
+    assert [r["s"] for r in plain] == ["#0", "#1", "#2", "#3", "#4"]
+
+
+def test_reshape_and_distinct(spark):
+    from skyfare.operators.columns import distinct_rows, reshape_columns
+    df = spark.createDataFrame([("1", "a", "x"), ("1", "a", "y")], "movieId string, title string, junk string")
+    out = reshape_columns(df, rename={"title": "name"}, drop=["junk"], replace={"movieId": F.col("movieId").cast("int")})
+    assert out.columns == ["movieId", "name"] and out.schema["movieId"].dataType.simpleString() == "int"
+    assert distinct_rows(out, ["movieId", "name"]).count() == 1
