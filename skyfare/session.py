@@ -11,14 +11,18 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "skyfare",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution switched on.
 
-    On a cluster leave ``master`` unset and let ``spark-submit`` decide.
+    On a cluster leave ``master`` unset and let ``spark-submit`` decide. In
+    local mode the driver is the only executor, so ``driver_memory`` is its
+    whole heap; it only applies when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
