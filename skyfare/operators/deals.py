@@ -123,18 +123,25 @@ def route_day_partials(facts: DataFrame, route=ROUTE) -> DataFrame:
 
 
 def deals_from_partials(partials: DataFrame, as_of, route=ROUTE) -> DataFrame:
-    """Score routes from day partials; equals :func:`score_routes` on the facts."""
+    """Score routes from day partials; equals :func:`score_routes` on the facts.
+
+    Partials may hold several rows for one route and day (for example one
+    from legacy facts and one from loaded facts); sums, counts, extremes and
+    the latest-day best fare all combine correctly in one aggregation.
+    """
     route = list(route)
     hist = partials.filter(F.col(PULL) < as_date(as_of))
+    latest = F.min(F.struct((-F.unix_date(F.col(PULL))).alias("age"),
+                            F.col("_best.price").alias("price"),
+                            F.col("_best.quote_id").alias("quote_id"),
+                            F.col("_best.deep_link").alias("deep_link"),
+                            F.col(PULL).alias("pull")))
     agg = hist.groupBy(*route).agg(
         F.sum("_sum").alias("_sum"),
         F.sum("_n").alias("_n"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
-        F.max_by(F.struct(F.col("_best.price").alias("price"),
-                          F.col("_best.quote_id").alias("quote_id"),
-                          F.col("_best.deep_link").alias("deep_link"),
-                          F.col(PULL).alias("pull")), F.col(PULL)).alias("_latest"),
+        latest.alias("_latest"),
     )
     return _finish(agg, route, F.col("_latest"), as_date(as_of))
 

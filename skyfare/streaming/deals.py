@@ -9,13 +9,12 @@ instead of the whole fare history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from skyfare import sinks
 from skyfare.operators import deals as deal_ops
 from skyfare.operators.facts import conform_legacy
-from skyfare.streaming.landing import facts_of, landing_stream, merge_batch, read_current
+from skyfare.streaming.landing import facts_of, landing_stream, merge_batch
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -28,21 +27,26 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def run_stream_deals(spark: SparkSession, landing_root: str, legacy: DataFrame, state_root: str,
                      deals_target: str, checkpoint: str, as_of, loaded_at,
                      max_files_per_trigger: int | None = None) -> None:
-    """Drain newly landed answers, update route state and rewrite the deals table."""
+    """Drain newly landed answers, update route state and rewrite the deals table.
+
+    Legacy facts are static: their day partials are computed once into their
+    own table. Loaded facts' partials live in a table partitioned by pull
+    date, and a batch replaces only the days it touched. Scoring combines
+    both partial tables.
+    """
     current_root = f"{state_root}/current"
-    partials_root = f"{state_root}/route_days"
-    history = conform_legacy(legacy)
-    if _read(spark, partials_root) is None:
-        sinks.replace_partitions(deal_ops.route_day_partials(history), partials_root, deal_ops.PULL)
+    legacy_root = f"{state_root}/legacy_route_days"
+    loaded_root = f"{state_root}/route_days"
+    if _read(spark, legacy_root) is None:
+        sinks.replace_table(deal_ops.route_day_partials(conform_legacy(legacy)), legacy_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = merge_batch(spark, batch, current_root, loaded_at)
+        dates, state = merge_batch(spark, batch, current_root, loaded_at)
         if not dates:
             return
-        loaded = facts_of(read_current(spark, current_root).filter(F.col("pull_date").isin(dates)))
-        day_facts = history.filter(F.col(deal_ops.PULL).isin(dates)).unionByName(loaded)
-        sinks.replace_partitions(deal_ops.route_day_partials(day_facts), partials_root, deal_ops.PULL)
-        scored = deal_ops.deals_from_partials(spark.read.parquet(partials_root), as_of)
+        sinks.replace_partitions(deal_ops.route_day_partials(facts_of(state)), loaded_root, deal_ops.PULL)
+        partials = spark.read.parquet(legacy_root).unionByName(spark.read.parquet(loaded_root))
+        scored = deal_ops.deals_from_partials(partials, as_of)
         sinks.replace_table(scored.select(*deal_ops.DEAL_COLUMNS), deals_target)
 
     query = (landing_stream(spark, landing_root, max_files_per_trigger).writeStream

@@ -113,3 +113,12 @@ def test_weekend_calendar(spark):
     assert [(r["week"], r["friday"], r["sunday"]) for r in cal] == [
         (1, d(2021, 3, 5), d(2021, 3, 7)), (2, d(2021, 3, 12), d(2021, 3, 14)),
         (3, d(2021, 3, 19), d(2021, 3, 21)), (4, d(2021, 3, 26), d(2021, 3, 28))]
+
+
+def test_partials_from_two_sources_combine(spark):
+    legacy = facts(spark, [("9", "A", "B", D("5.00"), d(2026, 1, 3), "old"), ("8", "A", "B", D("7.00"), d(2026, 1, 2), None)])
+    loaded = facts(spark, [("1", "A", "B", D("4.00"), d(2026, 1, 3), "new"), ("2", "A", "B", D("9.00"), d(2026, 1, 1), None)])
+    parts = deals.route_day_partials(legacy).unionByName(deals.route_day_partials(loaded))
+    via = by_route(deals.deals_from_partials(parts, d(2026, 2, 1)))[("A", "B")]
+    direct = by_route(deals.score_routes(legacy.unionByName(loaded), d(2026, 2, 1)))[("A", "B")]
+    assert via == direct and via["quote_id"] == "1" and via["scored_link"] == "new"
