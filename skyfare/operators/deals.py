@@ -242,7 +242,7 @@ def route_price_stats(facts: DataFrame) -> DataFrame:
                       as_price(F.col("max_price")).alias("max_price"), "first_pull", "last_pull")
 
 
-def route_price_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:
+def route_price_quantiles(facts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of each route's fares.
 
     ``percentile_approx`` keeps a bounded sketch per route, so a hot route

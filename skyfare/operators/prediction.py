@@ -34,7 +34,7 @@ class PriceModel:
     overall_median: Column
 
 
-def fit_price_model(train: DataFrame, accuracy: int = 10000) -> PriceModel:
+def fit_price_model(train: DataFrame, accuracy: int = 1000) -> PriceModel:
     """Learn route medians, lead-time factors and the overall median from training facts."""
     price = F.col("quote_price").cast("double")
     route_medians = train.groupBy(*ROUTE).agg(F.percentile_approx(price, 0.5, accuracy).alias("route_median"))
