@@ -107,3 +107,16 @@ def test_report_csv_keeps_surrounding_spaces(spark, tmp_dir):
     back = spark.read.schema("title string, qty_ratings bigint, avg_rating double").option("header", True).csv(path)
     assert sorted(map(tuple, back.collect())) == [(" Lead", 1, None), ("Same (2000) ", 3, 2.5)]
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+
+
+def test_command_line_deals_and_serve(spark, data_root, tmp_dir):
+    from skyfare.__main__ import main
+    from skyfare.plans import fares
+    folder = f"{data_root}/sf0.001"
+    out = os.path.join(tmp_dir, "deals")
+    main(["deals", "--tables", folder, "--as-of", "2026-10-01", "--out", out])
+    assert sorted(spark.read.parquet(out).collect()) == sorted(fares.generate_deals_after_load(spark, folder).collect())
+    root = os.path.join(tmp_dir, "run")
+    main(["serve", "--tables", folder, "--as-of", "2026-10-01", "--root", root])
+    outbox = spark.read.parquet(os.path.join(root, "outbox"))
+    assert sorted(map(tuple, outbox.collect())) == sorted(map(tuple, fares.build_deal_outbox(spark, folder).collect()))
