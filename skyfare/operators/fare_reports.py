@@ -79,7 +79,8 @@ def route_price_trend(facts: DataFrame, as_of, window_days: int = 28) -> DataFra
     """Per route: least-squares slope of the daily cheapest fare over the last ``window_days``.
 
     Days are pull days strictly before ``as_of``; the slope is in euros per
-    day (negative means falling fares) and is null with fewer than two days.
+    day to six places (negative means falling fares) and is null with fewer
+    than two days.
     Facts shrink to one row per route and day before the per-route fit, so a
     hot route is combined map-side.
     """
@@ -91,7 +92,7 @@ def route_price_trend(facts: DataFrame, as_of, window_days: int = 28) -> DataFra
     y = F.col("day_min").cast("double")
     agg = daily.groupBy(*ROUTE).agg(
         F.count(F.lit(1)).alias("n_days"),
-        F.regr_slope(y, x).alias("slope_per_day"),
+        F.round(F.regr_slope(y, x), 6).alias("slope_per_day"),
         F.max_by("day_min", PULL).alias("last_min_price"),
         F.max(PULL).alias("last_pull"),
     )

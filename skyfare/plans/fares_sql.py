@@ -177,10 +177,13 @@ DEALS_FROM_ORIGIN = (HISTORY_PREFIX + "," + deals_sql("history", "2026-10-01") +
 busiest AS (SELECT origin_airport_cd FROM deals GROUP BY 1 ORDER BY count(*) DESC, origin_airport_cd LIMIT 1)
 SELECT """ + DEAL_COLS + """, quote_id FROM deals WHERE origin_airport_cd = (SELECT origin_airport_cd FROM busiest)""")
 
-DEDUPE_QUOTE_RESPONSES = "WITH " + CURRENT_CTE + "\nSELECT * FROM current_rows"
+# Instants are returned as UTC wall-clock timestamps, as Spark hands them to Python in a UTC session.
+DEDUPE_QUOTE_RESPONSES = ("WITH " + CURRENT_CTE + """
+SELECT pull_date, home_airport, destination_airport, week, url, body, error, timezone('UTC', landed_at) AS landed_at
+FROM current_rows""")
 
 CLASSIFY_QUOTE_RESPONSES = ("WITH " + classified_cte("quote_responses", "all_classified") + """
-SELECT pull_date, home_airport, destination_airport, week, landed_at, status,
+SELECT pull_date, home_airport, destination_airport, week, timezone('UTC', landed_at) AS landed_at, status,
        CASE WHEN status IN ('empty', 'incomplete', 'ok') AND json_type(jb, '$.data') = 'ARRAY'
             THEN CAST(json_array_length(jb, '$.data') AS INTEGER) END AS n_offers
 FROM all_classified""")
@@ -188,7 +191,7 @@ FROM all_classified""")
 LOAD_QUOTE_FACTS = LOADED_PREFIX + "\nSELECT * FROM loaded"
 
 QUOTE_REJECTS = (LOADED_PREFIX + """
-SELECT pull_date, home_airport, destination_airport, week, status, error, body, landed_at
+SELECT pull_date, home_airport, destination_airport, week, status, error, body, timezone('UTC', landed_at) AS landed_at
 FROM cur_classified WHERE status <> 'ok'""")
 
 RESPONSE_STATUS_DAILY = (LOADED_PREFIX + """
@@ -205,7 +208,7 @@ SELECT param, error_text, destination_airport, count(*) AS n_requests FROM items
 DUPLICATE_LANDING_REPORT = """
 SELECT pull_date, home_airport, destination_airport, week, count(*) AS n_rows,
        count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END) AS n_distinct_bodies,
-       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+       timezone('UTC', min(landed_at)) AS first_landed, timezone('UTC', max(landed_at)) AS last_landed
 FROM quote_responses GROUP BY ALL HAVING count(*) >= 2"""
 
 LATE_LANDING_REPORT = """
@@ -273,7 +276,8 @@ FROM (SELECT *, row_number() OVER (
         ORDER BY quote_datetime, quote_id) AS rn FROM quote_fact) WHERE rn = 1"""
 
 DEDUPE_SUBSCRIBERS = """
-SELECT subscriber_id, email, upper(trim(home_airport_id, ' \t\n\r')) AS home_airport_id, created_at
+SELECT subscriber_id, email, upper(trim(home_airport_id, ' \t\n\r')) AS home_airport_id,
+       timezone('UTC', created_at) AS created_at
 FROM (SELECT subscriber_id, lower(trim(email, ' \t\n\r')) AS email, home_airport_id, created_at,
              row_number() OVER (PARTITION BY lower(trim(email, ' \t\n\r')) ORDER BY created_at, subscriber_id) AS rn
       FROM subscribed_users WHERE email IS NOT NULL) WHERE rn = 1"""
@@ -361,8 +365,8 @@ FROM quote_fact WHERE date_of_api_pull_key NOT IN (SELECT date_of_api_pull_key F
 UNION ALL SELECT * FROM loaded""")
 
 STREAM_RESPONSE_STATUS_HOURLY = ("WITH " + classified_cte("quote_responses", "all_classified") + """
-SELECT to_timestamp(floor(epoch(landed_at) / 3600) * 3600) AS window_start,
-       to_timestamp(floor(epoch(landed_at) / 3600) * 3600 + 3600) AS window_end,
+SELECT timezone('UTC', to_timestamp(floor(epoch(landed_at) / 3600) * 3600)) AS window_start,
+       timezone('UTC', to_timestamp(floor(epoch(landed_at) / 3600) * 3600 + 3600)) AS window_end,
        status, count(*) AS n_rows
 FROM all_classified GROUP BY ALL""")
 
@@ -371,8 +375,8 @@ daily AS (SELECT origin_airport_cd, destination_airport_cd, date_of_api_pull_key
           FROM history WHERE date_of_api_pull_key < DATE '2026-10-01'
             AND date_of_api_pull_key >= DATE '2026-10-01' - INTERVAL 28 DAY GROUP BY ALL)
 SELECT origin_airport_cd, destination_airport_cd, count(*) AS n_days,
-       CASE WHEN count(*) >= 2 THEN regr_slope(CAST(day_min AS DOUBLE), CAST(d - DATE '1970-01-01' AS DOUBLE)) END
-         AS slope_per_day,
+       CASE WHEN count(*) >= 2 THEN round(regr_slope(CAST(day_min AS DOUBLE), CAST(d - DATE '1970-01-01' AS DOUBLE)), 6)
+            END AS slope_per_day,
        arg_max(day_min, d) AS last_min_price, max(d) AS last_pull
 FROM daily GROUP BY ALL""")
 

@@ -13,7 +13,8 @@ typed AS (
          rating AS raw_rating, "timestamp" AS raw_timestamp
   FROM ratings)"""
 
-LOAD_RATINGS = "WITH " + TYPED_CTE + '\nSELECT userId, movieId, rating, "timestamp" FROM typed'
+# Instants are returned as UTC wall-clock timestamps, as Spark hands them to Python in a UTC session.
+LOAD_RATINGS = "WITH " + TYPED_CTE + '\nSELECT userId, movieId, rating, timezone(\'UTC\', "timestamp") AS "timestamp" FROM typed'
 
 RATING_STATS_BY_TITLE = ("WITH " + TYPED_CTE + """
 SELECT m.title, count(t."timestamp") AS qty_ratings, avg(t.rating) AS avg_rating
@@ -50,7 +51,9 @@ READ_HEADER_CSV = "SELECT movieId, title, genres FROM movies"
 # An empty destination list is an empty CSV field, which reads back as null.
 READ_ROUTE_SEED = "SELECT home_airport, nullif(destination_airport, '') AS destination_airport FROM route_seed"
 
-LAND_QUOTE_RESPONSES = "SELECT * FROM quote_responses"
+LAND_QUOTE_RESPONSES = """
+SELECT pull_date, home_airport, destination_airport, week, url, body, error, timezone('UTC', landed_at) AS landed_at
+FROM quote_responses"""
 
 READ_LANDING_FILES = """
 SELECT pull_date, home_airport, destination_airport, week, body
