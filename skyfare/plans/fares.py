@@ -192,7 +192,9 @@ def build_deal_outbox(spark: SparkSession, folder: str, as_of=RUN_DATE,
 
 
 def subscribers_without_deals(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
-    return serving.subscribers_without_deals(serve_deals(spark, folder, as_of))
+    """Subscribers who would get an empty payload on the run date, with the likely reason."""
+    return serving.subscribers_without_origin(subscribers(spark, folder),
+                                              deals.score_routes(history(spark, folder), as_of))
 
 
 def dedupe_subscribers(spark: SparkSession, folder: str) -> DataFrame:
