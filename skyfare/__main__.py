@@ -18,6 +18,7 @@ import datetime as dt
 
 
 def main(argv=None) -> None:
+    """Parse the command and run one batch job."""
     parser = argparse.ArgumentParser(prog="skyfare")
     sub = parser.add_subparsers(dest="command", required=True)
     deals = sub.add_parser("deals", help="replace the deals table for one run date")

@@ -10,6 +10,7 @@ PRICE = DecimalType(12, 2)
 
 
 def as_price(value: Column) -> Column:
+    """Cast to the price type, ``decimal(12,2)``."""
     return value.cast(PRICE)
 
 

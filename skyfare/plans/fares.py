@@ -23,10 +23,12 @@ SPAN_END = dt.date(2026, 10, 28)
 
 
 def landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed answers of a table folder, in landing-table column order."""
     return read_table(spark, folder, "quote_responses").select(*responses.LANDING_COLUMNS)
 
 
 def current_classified(spark: SparkSession, folder: str) -> DataFrame:
+    """Current landed row per request key, with status and chosen offer."""
     return responses.classify_responses(responses.current_responses(landed(spark, folder)))
 
 
@@ -64,37 +66,45 @@ def quote_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Current answers per pull day, home and status."""
     return monitoring.status_daily(current_classified(spark, folder))
 
 
 def api_error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected parameters and texts of the fare service, per destination."""
     return monitoring.api_error_items(current_classified(spark, folder))
 
 
 def duplicate_landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Request keys landed more than once, with distinct bodies and landing span."""
     return monitoring.duplicate_landings(landed(spark, folder))
 
 
 def late_landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pull day: rows, rows landed on a later UTC day, largest delay."""
     return monitoring.late_landings(landed(spark, folder))
 
 
 # -- planning ----------------------------------------------------------------
 
 def expand_route_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct routes of the seed with how often each is listed."""
     return planning.expand_routes(read_table(spark, folder, "route_seed"))
 
 
 def plan_quote_requests(spark: SparkSession, folder: str, as_of=dt.date(2026, 6, 1)) -> DataFrame:
+    """One request per route and weekend for the pull date ``as_of``."""
     return planning.plan_requests(read_table(spark, folder, "route_seed"), as_of)
 
 
 def pending_quote_requests(spark: SparkSession, folder: str, as_of=dt.date(2026, 6, 15)) -> DataFrame:
+    """Planned requests of ``as_of`` still without a landed body."""
     plan = planning.plan_requests(read_table(spark, folder, "route_seed"), as_of)
     return planning.pending_requests(plan, landed(spark, folder), as_of)
 
 
 def fetch_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pull day: planned, landed with a body, coverage and unplanned keys."""
     return planning.fetch_coverage(read_table(spark, folder, "route_seed"), landed(spark, folder))
 
 
@@ -117,18 +127,22 @@ def deal_history_backfill(spark: SparkSession, folder: str, first_day=SPAN_START
 
 
 def route_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route over all pulls: count, rounded mean, min, max, first and last pull."""
     return deals.route_price_stats(history(spark, folder))
 
 
 def latest_quote_per_route(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
+    """The latest quote of every route before ``as_of``."""
     return deals.latest_quotes(history(spark, folder), as_of)
 
 
 def approx_route_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile fare per route."""
     return deals.route_price_quantiles(history(spark, folder))
 
 
 def dedupe_quote_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy fact table without rerun copies."""
     return facts.dedupe_legacy_facts(read_table(spark, folder, "quote_fact"))
 
 
@@ -144,6 +158,7 @@ def _scored(spark, folder, as_of):
 
 
 def top_deals_per_origin(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
+    """Each origin's three best deals of the run date, with their rank."""
     _, scored = _scored(spark, folder, as_of)
     return deals.top_deals(scored).select(*TOP_COLUMNS)
 
@@ -155,10 +170,12 @@ def _linked(spark, folder, as_of):
 
 
 def attach_deal_links(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
+    """Top deals with every same-day link of their route."""
     return _linked(spark, folder, as_of)
 
 
 def subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscriber table of a folder."""
     return read_table(spark, folder, "subscribed_users")
 
 
@@ -187,6 +204,7 @@ def serve_deals_requested_home(spark: SparkSession, folder: str, as_of=RUN_DATE)
 
 def build_deal_outbox(spark: SparkSession, folder: str, as_of=RUN_DATE,
                       subject: str = "Weekend deals") -> DataFrame:
+    """One notification row per subscriber with an e-mail."""
     entries = serving.number_entries(_linked(spark, folder, as_of))
     return serving.build_outbox(subscribers(spark, folder), entries, subject)
 
@@ -198,6 +216,7 @@ def subscribers_without_deals(spark: SparkSession, folder: str, as_of=RUN_DATE)
 
 
 def dedupe_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """One subscriber per normalised e-mail address."""
     return serving.dedupe_subscribers(subscribers(spark, folder))
 
 
@@ -216,26 +235,32 @@ def deals_from_origin(spark: SparkSession, folder: str, airport: str | None = No
 # -- fact reports --------------------------------------------------------------
 
 def route_daily_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and pull day: count, cheapest, rounded mean and dearest loaded fare."""
     return fare_reports.route_daily_summary(loaded_facts(spark, folder))
 
 
 def cheapest_weekend_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested route and pull day, the weekend with the cheapest fare."""
     return fare_reports.cheapest_weekend(loaded_facts(spark, folder))
 
 
 def metro_origin_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """How requested home codes map to the airports answers depart from."""
     return fare_reports.metro_origin_breakdown(loaded_facts(spark, folder))
 
 
 def direct_flight_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: direct fares, their share and cheapest direct and other fares."""
     return fare_reports.direct_flight_share(loaded_facts(spark, folder))
 
 
 def arrival_day_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin: fares whose UTC arrival day differs from the return key."""
     return fare_reports.arrival_day_shift(loaded_facts(spark, folder))
 
 
 def approx_distinct_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested home: estimated distinct destinations and exact fact count."""
     return fare_reports.approx_destinations(loaded_facts(spark, folder))
 
 

@@ -293,6 +293,7 @@ SELECT home_airport, destination_airport, CAST(count(*) AS INTEGER) AS n_listed
 
 
 def plan_sql(as_of: str) -> str:
+    """The plan of one pull date as a CTE ``plan``."""
     return f"""
 plan AS (
   SELECT DATE '{as_of}' AS pull_date, home_airport, destination_airport, CAST(w AS INTEGER) AS week,
@@ -332,6 +333,7 @@ GROUP BY l.pull_date""")
 
 
 def backfill_sql(first: str, last: str) -> str:
+    """Deals of every day in a span, by brute force over the history, as CTE ``bf``."""
     return f"""
 days AS (SELECT CAST(d AS DATE) AS deal_date FROM range(DATE '{first}', DATE '{last}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
 bf_hist AS (SELECT d.deal_date, h.* FROM days d JOIN history h ON h.date_of_api_pull_key < d.deal_date),

@@ -41,13 +41,16 @@ def most_rated_titles(spark: SparkSession, database: str, report_path: str, k: i
 
 
 def rating_stats_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating count and mean per title over the whole export."""
     raw = read_table(spark, folder, "ratings")
     return ops.rating_stats(ops.type_ratings(raw), read_table(spark, folder, "movies"))
 
 
 def invalid_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rating rows that fail typing or name no movie, with the reason."""
     return ops.invalid_ratings(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
 
 
 def title_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles carried by two or more movies."""
     return ops.title_collisions(read_table(spark, folder, "movies"))

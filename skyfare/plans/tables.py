@@ -38,12 +38,15 @@ def keyed_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed:
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Any ``n`` landed answers."""
     return sampling.preview(fares.landed(spark, folder), n)
 
 
 def with_row_uuid(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers, each with a random 32-hex-character id."""
     return sampling.with_uuid(read_table(spark, folder, "subscribed_users"))
 
 
 def read_header_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """A header CSV read back with every column as text."""
     return read_csv(spark, path, null_value=null_value)
