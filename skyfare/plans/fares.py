@@ -270,8 +270,13 @@ def predict_quote_price(spark: SparkSession, folder: str, cutoff=RUN_DATE) -> Da
     """Train on facts pulled before ``cutoff`` and predict the price of every later fact."""
     from skyfare.functions.dates import as_date
     from skyfare.operators import prediction
+    from skyfare.session import materialize
 
-    h = history(spark, folder)
+    # The model reads the history several times (medians, lead factors, rows to
+    # predict); a compact checkpoint of the six columns it uses replaces as
+    # many passes over the raw answers with one.
+    h = materialize(history(spark, folder).select(
+        "quote_id", *deals.ROUTE, "quote_price", deals.PULL, "date_departure_key"))
     model = prediction.fit_price_model(h.filter(F.col(deals.PULL) < as_date(cutoff)))
     recent = h.filter(F.col(deals.PULL) >= as_date(cutoff))
     return prediction.predict_prices(model, recent).select("quote_id", "quote_price", "predicted_price")
