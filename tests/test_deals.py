@@ -122,3 +122,12 @@ def test_partials_from_two_sources_combine(spark):
     via = by_route(deals.deals_from_partials(parts, d(2026, 2, 1)))[("A", "B")]
     direct = by_route(deals.score_routes(legacy.unionByName(loaded), d(2026, 2, 1)))[("A", "B")]
     assert via == direct and via["quote_id"] == "1" and via["scored_link"] == "new"
+
+
+def test_links_broadcast_and_fallback_agree(spark, data_root):
+    from skyfare.plans import fares
+    h = fares.history(spark, f"{data_root}/sf0.01")
+    top = deals.top_deals(deals.generate_deals(h, d(2026, 10, 1)))
+    broadcast = sorted(deals.attach_links(top, h, d(2026, 10, 1)).collect())
+    fallback = sorted(deals.attach_links(top, h, d(2026, 10, 1), broadcast_rows=0).collect())
+    assert broadcast == fallback and len(broadcast) >= top.count()
