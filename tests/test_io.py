@@ -120,3 +120,16 @@ def test_command_line_deals_and_serve(spark, data_root, tmp_dir):
     main(["serve", "--tables", folder, "--as-of", "2026-10-01", "--root", root])
     outbox = spark.read.parquet(os.path.join(root, "outbox"))
     assert sorted(map(tuple, outbox.collect())) == sorted(map(tuple, fares.build_deal_outbox(spark, folder).collect()))
+
+
+def test_command_line_load_and_backfill(spark, data_root, tmp_dir):
+    from skyfare.__main__ import main
+    from skyfare.plans import fares
+    folder = f"{data_root}/sf0.001"
+    facts_t, rejects_t = os.path.join(tmp_dir, "facts"), os.path.join(tmp_dir, "rejects")
+    main(["load", "--tables", folder, "--facts", facts_t, "--rejects", rejects_t, "--loaded-at", "2026-12-01T00:00:00"])
+    assert sorted(map(tuple, landing.read_facts(spark, facts_t).collect())) == \
+        sorted(map(tuple, fares.load_quote_facts(spark, folder).collect()))
+    out = os.path.join(tmp_dir, "history")
+    main(["backfill", "--tables", folder, "--first", "2026-06-01", "--last", "2026-06-03", "--out", out])
+    assert spark.read.parquet(out).select("deal_date").distinct().count() == 3
