@@ -12,8 +12,8 @@ the next band.
 
 Documents that share a key are compared exactly. So that a large group of copies doesn't
 make all its pairs, equal sets are one class; each key first links its classes to the one
-with the fewest shingles of its own, and later only pairs that are still unconnected are
-compared. All links between components are found, so the components are exact.
+with the fewest shingles of its own, and later only classes that are still unconnected are
+compared with the rest. All links between components are found, so the components are exact.
 
 Null and empty texts have no shingles and no links; a text shorter than a shingle is one
 shingle. Shingles are compared as 64-bit hashes.
@@ -35,6 +35,8 @@ from skyfare.llm.tables import maybe_in, written
 
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 REMEMBERED_WORDS = 400_000
+#: Shingles on each side of a square of comparisons.
+SQUARE = 500_000
 
 
 @dataclass(frozen=True)
@@ -159,6 +161,56 @@ def _possible(rule: Similarity) -> Column:
     return (100 + rule.percent) * F.least("a_common", "b_common") >= rule.percent * (F.col("a_size") + F.col("b_size"))
 
 
+def _first_links(rows: pa.Table, rule: Similarity) -> tuple[list[int], list[int]]:
+    """For each class apart from its hub, one similar class of every other component."""
+    classes, parts, apart = (rows.column(c).to_numpy() for c in ("class", "component", "apart"))
+    lists = rows.column("shingles").combine_chunks()
+    sizes, starts = lists.value_lengths().to_numpy(), lists.offsets.to_numpy()[:-1]
+    codes = np.unique(lists.values.to_numpy(), return_inverse=True)[1]
+    mask = np.zeros(codes.max() + 1, bool)
+    found = ([], [])
+    for i in np.flatnonzero(apart):
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        mask[own] = True
+        shared = np.add.reduceat(mask[codes], starts, dtype=np.int64)
+        mask[own] = False
+        similar = np.flatnonzero(((100 + rule.percent) * shared >= rule.percent * (sizes + sizes[i])) & (parts != parts[i]))
+        others = similar[np.unique(parts[similar], return_index=True)[1]]
+        found[0].extend([classes[i]] * len(others))
+        found[1].extend(classes[others])
+    return found
+
+
+def _links_between_components(shared: DataFrame, found: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Links (a, b) between classes that share a key but are still unconnected.
+
+    Only classes that aren't connected to their key's hub are compared with the hub's other
+    classes. A hub's classes are cut into squares of bounded size, so that a large group
+    spreads over many tasks and none gathers it; pairs that aren't similar are never rows.
+    """
+    named = found.select(F.col("node").alias("class"), "component")
+    hubs = named.select(F.col("class").alias("hub"), F.col("component").alias("hub_component"))
+    placed = shared.select(F.col("hub.class").alias("hub"), "class", "size").distinct().join(named, "class", "left").join(hubs, "hub", "left")
+    component = F.coalesce("component", "class")
+    placed = placed.select("hub", "class", "size", component.alias("component"), (component != F.coalesce("hub_component", "hub")).alias("apart"))
+    of_hub = Window.partitionBy("hub")
+    cuts = [F.ceil(F.sum(size).over(of_hub) / SQUARE).cast("int") for size in (F.when(F.col("apart"), F.col("size")).otherwise(0), F.col("size"))]
+    placed = placed.withColumn("rows", cuts[0]).withColumn("columns", cuts[1]).where("rows > 0").join(sets, "class")
+
+    def dealt(own: str, other: str) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64("class"), F.col(own)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+
+    columns = ("hub", "rows", "columns", "class", "component", "apart", "shingles")
+    across = placed.where("apart").select("hub", "class", "component", "apart", "shingles", *dealt("rows", "columns")).select(*columns)
+    down = placed.select("hub", "class", "component", F.lit(False).alias("apart"), "shingles", *dealt("columns", "rows")).select(*columns)
+
+    def linked(rows: pa.Table) -> pa.Table:
+        a, b = _first_links(rows, rule)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return across.unionByName(down).groupBy("hub", "rows", "columns").applyInArrow(linked, "a long, b long").distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity(), text: str = "text") -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest doc_id reachable by links."""
     documents = documents.select("doc_id", F.col(text).alias("text"))
@@ -190,15 +242,7 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity(),
     links = written(_verified(stars, sets, rule), "links")
     found = components(links)
 
-    named = found.select(F.col("node").alias("class"), "component")
-    hubs = named.select(F.col("class").alias("hub_class"), F.col("component").alias("hub_component"))
-    placed = shared.withColumn("hub_class", F.col("hub.class")).join(named, "class", "left").join(hubs, "hub_class", "left").select(
-        "key", "class", "size", "common", F.coalesce("component", "class").alias("component"), F.coalesce("hub_component", "hub_class").alias("hub_component"))
-    apart = placed.where("component <> hub_component")
-    a, b = (x.select("key", *(F.col(c).alias(f"{n}_{c}" if c != "class" else n) for c in ("class", "size", "common", "component"))) for x, n in ((apart, "a"), (placed, "b")))
-    rest = a.join(b, (a.key == b.key) & (F.col("a_component") != F.col("b_component")) & _possible(rule)).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    late = written(_verified(rest, sets, rule), "late-links")
+    late = written(_links_between_components(shared, found, sets, rule), "late-links")
     if not late.isEmpty():
         found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
     return members.join(found.withColumnRenamed("node", "class"), "class", "left").select(
