@@ -8,6 +8,9 @@ import numpy as np
 
 LONGEST_PIECE = 12
 STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Leaves the 20 bits that tell quickly that no piece has a hash.
+PRESENT_SHIFT = np.uint64(44)
+Edges = tuple[np.ndarray, np.ndarray]
 
 
 def _next_hash(before: np.ndarray | int, letters: np.ndarray) -> np.ndarray:
@@ -29,6 +32,8 @@ class Lattice:
         codes = [_hash_of(p) for p in self.pieces]
         order = np.argsort(np.array(codes, np.uint64))
         self.keys, self.numbers = np.array(codes, np.uint64)[order], order
+        self.present = np.zeros(1 << 20, bool)
+        self.present[self.keys >> PRESENT_SHIFT] = True
         self.scores = np.log(1 / (np.arange(len(self.pieces)) + 50.0))
         self.scores -= np.logaddexp.reduce(self.scores)
 
@@ -36,16 +41,19 @@ class Lattice:
         """New scores from how often each piece was used; unused ones keep a small share."""
         self.scores = np.log((expected + 0.01) / (expected + 0.01).sum())
 
-    def _pieces_at(self, letters: np.ndarray) -> np.ndarray:
-        """[start, length - 1, word] -> number of the piece there, or -1."""
+    def _pieces_at(self, letters: np.ndarray) -> list[list[Edges]]:
+        """[start][length - 1] -> the words with a piece there, and its number."""
         length, n = letters.shape
-        found = np.full((length, min(LONGEST_PIECE, length), n), -1, np.int32)
+        found: list[list[Edges]] = [[] for _ in range(length)]
         now = np.zeros((length, n), np.uint64)
-        for size in range(found.shape[1]):
-            starts = length - size
-            now = _next_hash(now[:starts], letters[size:])
-            at = np.minimum(np.searchsorted(self.keys, now), len(self.keys) - 1)
-            found[:starts, size] = np.where(self.keys[at] == now, self.numbers[at], -1)
+        for size in range(min(LONGEST_PIECE, length)):
+            now = _next_hash(now[: length - size], letters[size:])
+            for start, hashes in enumerate(now):
+                words = np.flatnonzero(self.present[hashes >> PRESENT_SHIFT])
+                hashes = hashes[words]
+                at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+                same = self.keys[at] == hashes
+                found[start].append((words[same], self.numbers[at[same]]))
         return found
 
     def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,38 +63,39 @@ class Lattice:
             at = np.flatnonzero(sizes == size)
             yield at, np.frombuffer(b"".join(b" " + words[i] for i in at), np.uint8).reshape(len(at), size + 1).T
 
-    def _forward(self, edges: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        length, longest, n = edges.shape
-        total = np.full((length + 1, n), -np.inf)
+    def _forward(self, edges: list[list[Edges]], n: int) -> np.ndarray:
+        total = np.full((len(edges) + 1, n), -np.inf)
         total[0] = 0
-        for end in range(1, length + 1):
-            for size in range(1, min(longest, end) + 1):
-                np.logaddexp(total[end], total[end - size] + scores[edges[end - size, size - 1]], out=total[end])
+        for start, by_size in enumerate(edges):
+            for size, (words, pieces) in enumerate(by_size, 1):
+                end = total[start + size]
+                end[words] = np.logaddexp(end[words], total[start, words] + self.scores[pieces])
         return total
 
     def log_probability(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithm of each word's probability, summed over all its segmentations."""
-        found, scores = np.zeros(len(words)), np.append(self.scores, -np.inf)
+        found = np.zeros(len(words))
         for at, letters in self._groups(words):
-            found[at] = self._forward(self._pieces_at(letters), scores)[-1]
+            found[at] = self._forward(self._pieces_at(letters), len(at))[-1]
         return found
 
     def expected_uses(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
         """How often each piece is used in ``words`` that occur so many times, by the present scores."""
-        uses, scores = np.zeros(len(self.pieces) + 1), np.append(self.scores, -np.inf)
+        uses = np.zeros(len(self.pieces))
         for at, letters in self._groups(words):
             edges = self._pieces_at(letters)
-            before = self._forward(edges, scores)
-            length, longest, n = edges.shape
-            after = np.full((length + 1, n), -np.inf)
-            after[length] = 0
-            for start in range(length - 1, -1, -1):
-                for size in range(1, min(longest, length - start) + 1):
-                    piece = edges[start, size - 1]
-                    rest = scores[piece] + after[start + size]
-                    np.logaddexp(after[start], rest, out=after[start])
-                    uses += np.bincount(piece + (piece < 0) * len(uses), np.exp(before[start] + rest - before[length]) * times[at], len(uses))
-        return uses[:-1]
+            before = self._forward(edges, len(at))
+            after = np.full(before.shape, -np.inf)
+            after[-1] = 0
+            used, shares = [], []
+            for start in range(len(edges) - 1, -1, -1):
+                for size, (some, pieces) in enumerate(edges[start], 1):
+                    rest = self.scores[pieces] + after[start + size, some]
+                    after[start, some] = np.logaddexp(after[start, some], rest)
+                    used.append(pieces)
+                    shares.append(np.exp(before[start, some] + rest - before[-1, some]) * times[at[some]])
+            uses += np.bincount(np.concatenate(used), np.concatenate(shares), len(uses))
+        return uses
 
 
 def _hash_of(piece: bytes) -> int:

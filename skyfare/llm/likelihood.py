@@ -18,8 +18,8 @@ Null and empty texts consist of the end mark alone. Texts are lower-cased (A-Z o
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,7 @@ from skyfare.llm.toxicity import held_out
 BLOCK_BYTES = 8_000_000
 ROUNDS = 3
 PRIORS = tuple(10.0**k for k in range(1, 13))
-WORDS_AT_ONCE = 5_000
+WORDS_AT_ONCE = 50_000
 BLOCK = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, codes array<int>, words array<binary>, trained array<long>"
 
 
@@ -82,11 +82,15 @@ def blocks(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "held_out", "text").mapInArrow(packed, BLOCK)
 
 
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
-    for batch in batches:
-        for start in range(0, len(batch), WORDS_AT_ONCE):
-            part = batch.slice(start, WORDS_AT_ONCE)
-            yield part, part.column("word").to_pylist(), part.column("n").to_numpy(zero_copy_only=False)
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[bytes], np.ndarray]]:
+    """Batches put together until there are ``WORDS_AT_ONCE`` words, since many are scored as fast as few."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        held += [batch] if batch else []
+        if held and (batch is None or sum(map(len, held)) >= WORDS_AT_ONCE):
+            part = pa.Table.from_batches(held).combine_chunks()
+            yield part, part.column("word").to_pylist(), part.column("n").to_numpy()
+            held = []
 
 
 def fit_pieces(counts: DataFrame, lattice: Lattice) -> Lattice:
@@ -115,7 +119,7 @@ def spelled(counts: DataFrame, lattice: Lattice) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words, _ in _in_parts(batches):
-            yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array(shared.value.log_probability(words))], ["word", "n", "lattice"])
+            yield from part.select(["word", "n"]).append_column("lattice", pa.array(shared.value.log_probability(words))).to_batches()
 
     return counts.mapInArrow(scored, "word binary, n long, lattice double")
 

@@ -141,3 +141,13 @@ def test_empty_tables(spark):
     assert repetition.keep_unrepetitive(none).count() == 0
     assert likelihood.document_scores(none, [b"a"]).count() == 0
     assert decontamination.without_contaminated(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_expected_uses_spell_every_letter_once():
+    import numpy as np
+
+    from skyfare.llm.lattice import Lattice
+    lattice = Lattice([b" a", b"b", b"ab", b" ab", b"bb"])
+    words, times = [b"ab", b"abbab", b"", b"c" * 20], np.array([3, 1, 2, 5])
+    spelled = sum(n * len(p) for p, n in zip(lattice.pieces, lattice.expected_uses(words, times)))
+    assert spelled == pytest.approx(sum((len(w) + 1) * n for w, n in zip(words, times)))
