@@ -39,9 +39,17 @@ def date_label(date: Column, style: str) -> Column:
     return F.date_format(date, DATE_STYLES[style])
 
 
+#: 0001-01-01 and 9999-12-31 in days since 1970-01-01.
+DAYS_OF_FOUR_DIGIT_YEARS = (-719162, 2932896)
+
+
 def utc_day_of_epoch(epoch_seconds: Column) -> Column:
-    """UTC calendar day of an epoch in seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar day of an epoch in seconds, independent of the session time zone.
+
+    Days outside the years 1 to 9999 give null rather than failing the job.
+    """
+    days = F.floor(epoch_seconds / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.when(days.between(*DAYS_OF_FOUR_DIGIT_YEARS), days).cast("int"))
 
 
 def day_key(date: Column) -> Column:

@@ -43,12 +43,15 @@ def is_single_object(body: Column) -> Column:
 
     Wrapping the text in brackets makes it a JSON array whose length is one only
     when the text holds one value; truncated text or two glued documents make
-    the array invalid (null). The first non-blank character must open an object.
+    the array invalid (null). Text that closes the array early has length one whatever
+    follows, so with a second value added the length must be two. The first
+    non-blank character must open an object.
     Null and zero-length bodies give false.
     """
     one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    with_second = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
     opens_object = body.rlike(r"^[ \t\n\r]*\{")
-    return F.coalesce(one_value & opens_object, F.lit(False))
+    return F.coalesce(one_value & with_second & opens_object, F.lit(False))
 
 
 def has_member(body: Column, name: str) -> Column:

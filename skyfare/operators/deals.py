@@ -192,29 +192,22 @@ def top_deals(deals: DataFrame, k: int = 3, origin: str = "origin_airport_cd") -
     return deals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def attach_links(top: DataFrame, facts: DataFrame, deal_date, broadcast_rows: int = 200_000) -> DataFrame:
+def attach_links(top: DataFrame, facts: DataFrame, deal_date) -> DataFrame:
     """Add ``deep_link`` from every fact of the route pulled on the deal date.
 
     A deal with k such facts gives k rows; a deal with none keeps one row with
     a null link. The shown price stays the scored one. Facts are cut to the
     deal date before the join, which prunes the fact table to one partition.
 
-    Top deals hold at most k rows per origin, so three per airport code stays
-    far below the default bound of 200,000 rows (about 20 MB). When they
-    number at most ``broadcast_rows`` (checked on a checkpointed copy), they
-    are broadcast
-    and the day's facts are matched where they lie, so a route holding a
-    large share of the day never lands in one task; deals without a match
-    are added back by an anti join on the few matched keys. Beyond that
-    size the plain left join runs, with adaptive execution deciding.
+    Deals with a match come from an inner join, in which adaptive execution can
+    split a route that holds a large share of the day; those without one are
+    added by an anti join on the few matched keys.
     """
     keys = [*ROUTE, "deal_date"]
     links = (facts.filter(F.col(PULL) == as_date(deal_date))
              .select(*ROUTE, F.col(PULL).alias("deal_date"), "deep_link"))
     top = materialize(top)
-    if top.limit(broadcast_rows + 1).count() > broadcast_rows:
-        return top.join(links, keys, "left").select(*top.columns, "deep_link")
-    matched = links.join(F.broadcast(top), keys, "inner").select(*top.columns, "deep_link")
+    matched = links.join(top, keys, "inner").select(*top.columns, "deep_link")
     matched_keys = matched.select(*keys).distinct()
     unmatched = (top.join(matched_keys, keys, "left_anti")
                  .select(*top.columns, F.lit(None).cast("string").alias("deep_link")))

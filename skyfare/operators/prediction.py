@@ -2,7 +2,7 @@
 
 The model is robust statistics learned with Spark aggregates: each route's
 median fare, scaled by a factor learned per lead-time bucket (whole weeks
-between pull and departure, capped), and the overall median for routes never
+between pull and departure), and the overall median for routes never
 seen in training. Medians minimise absolute error, which is what deal scoring
 cares about, and ``percentile_approx`` keeps a bounded sketch per group, so a
 hot route is summarised without being gathered in one task.
@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 
 from skyfare.operators.deals import PULL, ROUTE
 
-MAX_LEAD_WEEKS = 5
-
 
 def lead_weeks(departure_key: Column, pull: Column) -> Column:
-    """Whole weeks from pull day to departure day, capped at ``MAX_LEAD_WEEKS``."""
+    """Whole weeks from pull day to departure day, 0 if it has passed."""
     departure = F.to_date(departure_key.cast("string"), "yyyyMMdd")
-    return F.least(F.greatest(F.floor(F.datediff(departure, pull) / 7), F.lit(0)),
-                   F.lit(MAX_LEAD_WEEKS)).cast("int")
+    return F.greatest(F.floor(F.datediff(departure, pull) / 7), F.lit(0)).cast("int")
 
 
 @dataclass
@@ -50,12 +47,11 @@ def fit_price_model(train: DataFrame, accuracy: int = 1000) -> PriceModel:
 def predict_prices(model: PriceModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_price`` (never null, never negative) to fact rows.
 
-    The lead-factor table has at most ``MAX_LEAD_WEEKS + 1`` rows, so it is
-    broadcast; route medians join on the route.
+    Lead times that weren't seen in training leave the route's median as it is.
     """
     with_lead = rows.withColumn("_lead", lead_weeks(F.col("date_departure_key"), F.col(PULL)))
     joined = (with_lead.join(model.route_medians, ROUTE, "left")
-              .join(F.broadcast(model.lead_factors.withColumnRenamed("lead", "_lead")), "_lead", "left"))
+              .join(model.lead_factors.withColumnRenamed("lead", "_lead"), "_lead", "left"))
     base = F.coalesce(F.col("route_median"), model.overall_median, F.lit(0.0))
     predicted = F.greatest(base * F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.0))
     return joined.withColumn("predicted_price", predicted.cast("double")).drop("_lead", "route_median", "factor")

@@ -124,10 +124,9 @@ def test_partials_from_two_sources_combine(spark):
     assert via == direct and via["quote_id"] == "1" and via["scored_link"] == "new"
 
 
-def test_links_broadcast_and_fallback_agree(spark, data_root):
-    from skyfare.plans import fares
-    h = fares.history(spark, f"{data_root}/sf0.01")
-    top = deals.top_deals(deals.generate_deals(h, d(2026, 10, 1)))
-    broadcast = sorted(deals.attach_links(top, h, d(2026, 10, 1)).collect())
-    fallback = sorted(deals.attach_links(top, h, d(2026, 10, 1), broadcast_rows=0).collect())
-    assert broadcast == fallback and len(broadcast) >= top.count()
+def test_links_equal_a_plain_left_join_with_a_hot_route(spark):
+    top = facts(spark, [("1", "A", "B", D("5.00"), d(2026, 1, 3), None), ("2", "A", "C", D("6.00"), d(2026, 1, 3), None)])
+    top = top.selectExpr("origin_airport_cd", "destination_airport_cd", "quote_price", "DATE'2026-01-03' AS deal_date")
+    day = facts(spark, [(str(i), "A", "B", D("5.00"), d(2026, 1, 3), f"link{i}") for i in range(500)])
+    got = sorted((r["destination_airport_cd"], r["deep_link"] or "") for r in deals.attach_links(top, day, d(2026, 1, 3)).collect())
+    assert got == sorted([("B", f"link{i}") for i in range(500)] + [("C", "")])
