@@ -34,18 +34,25 @@ def build_session(master: str | None = None, app_name: str = "skyfare",
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """True when driver and executors are one process (``local``, ``local[8]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach, and the session has
-    already registered it. Only when nothing is set (a local session, as in
-    tests) is a fresh local folder taken and registered, so later calls in the
-    same session agree.
+    already registered it. Only a local session may leave it unset: a fresh
+    local folder is then taken and registered, so later calls in the same session
+    agree. Elsewhere executors couldn't reach such a folder, so that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = sc.getConf().get(CHECKPOINT_KEY, None)
+        if not configured and not is_local(sc.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skyfare-checkpoints-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

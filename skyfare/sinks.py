@@ -23,14 +23,22 @@ def write_landing(responses: DataFrame, root: str) -> None:
     _rebalanced(responses, "pull_date").write.mode("append").partitionBy("pull_date").parquet(root)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: str) -> None:
+def replace_partitions(df: DataFrame, target: str, partition_by: str, covered=()) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they are.
 
     A rerun of the same input rewrites the same partitions with the same rows,
-    so loading a day twice never doubles it.
+    so loading a day twice never doubles it. ``covered`` lists the partition
+    values that ``df`` answers for: those without a row in it are replaced by an
+    empty partition, so rows that no longer hold don't outlive a reload.
     """
     (_rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(target))
+    if not covered:
+        return
+    held = {row[0] for row in df.select(partition_by).distinct().collect()}
+    for value in set(covered) - held:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{target}/{partition_by}={name}")
 
 
 def replace_table(df: DataFrame, target: str, partition_by: str | None = None) -> None:
