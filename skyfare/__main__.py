@@ -9,6 +9,8 @@ Examples::
     python -m skyfare backfill --tables /data/tables --first 2026-06-01 --last 2026-10-28 --out /data/deal_history
     python -m skyfare load --tables /data/tables --facts /data/facts --rejects /data/rejects
     python -m skyfare serve --tables /data/tables --as-of 2026-10-01 --root /data/run
+    python -m skyfare lines --text /data/logs
+    python -m skyfare sample --csv /data/ratings.csv --fraction 0.1 --out /data/sample
 """
 
 from __future__ import annotations
@@ -39,11 +41,18 @@ def main(argv=None) -> None:
     serve.add_argument("--tables", required=True)
     serve.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
     serve.add_argument("--root", required=True)
+    lines = sub.add_parser("lines", help="count lines, and those with an a and with a b, in text files")
+    lines.add_argument("--text", required=True)
+    sample = sub.add_parser("sample", help="write a seeded sample of a header CSV, each row with a random id")
+    sample.add_argument("--csv", required=True)
+    sample.add_argument("--fraction", type=float, default=0.1)
+    sample.add_argument("--seed", type=int, default=123)
+    sample.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     from skyfare import sinks
     from skyfare.operators import deals as deal_ops
-    from skyfare.plans import collect, fares, landing
+    from skyfare.plans import collect, fares, landing, tables
     from skyfare.session import build_session
     from skyfare.tables import read_table
 
@@ -59,6 +68,10 @@ def main(argv=None) -> None:
         collect.score_and_serve(spark, fares.history(spark, args.tables),
                                 read_table(spark, args.tables, "subscribed_users"), args.as_of,
                                 collect.RunPaths(args.root))
+    elif args.command == "lines":
+        tables.line_profile(spark, args.text).show(truncate=False)
+    elif args.command == "sample":
+        sinks.replace_table(tables.sample_and_tag(spark, args.csv, args.fraction, args.seed, show=False), args.out)
 
 
 if __name__ == "__main__":

@@ -133,3 +133,15 @@ def test_command_line_load_and_backfill(spark, data_root, tmp_dir):
     out = os.path.join(tmp_dir, "history")
     main(["backfill", "--tables", folder, "--first", "2026-06-01", "--last", "2026-06-03", "--out", out])
     assert spark.read.parquet(out).select("deal_date").distinct().count() == 3
+
+
+def test_command_line_lines_and_sample(spark, tmp_dir, capsys):
+    from skyfare.__main__ import main
+    source, out = os.path.join(tmp_dir, "rows.csv"), os.path.join(tmp_dir, "sample")
+    with open(source, "w", encoding="utf-8") as fh:
+        fh.write("name\n" + "".join(f"row {i}\n" for i in range(50)))
+    main(["sample", "--csv", source, "--fraction", "1.0", "--out", out])
+    assert sorted(r["name"] for r in spark.read.parquet(out).collect()) == sorted(f"row {i}" for i in range(50))
+    capsys.readouterr()
+    main(["lines", "--text", source])
+    assert "51" in capsys.readouterr().out
