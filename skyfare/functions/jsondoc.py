@@ -34,6 +34,17 @@ RESPONSE = StructType([
     StructField("message", API_MESSAGE),
 ])
 
+# Legs with all that a traveller asks about. Every member is read as text, so that an odd
+# value can't make the rest of the answer unreadable.
+FLIGHT = StructType([StructField(name, StringType())
+                     for name in ("flyFrom", "flyTo", "airline", "flight_no", "dTimeUTC", "aTimeUTC")])
+
+RESPONSE_WITH_FLIGHTS = StructType([
+    StructField("data", ArrayType(StructType([f for f in OFFER if f.name != "route"]
+                                             + [StructField("route", ArrayType(FLIGHT))]))),
+    *[f for f in RESPONSE if f.name != "data"],
+])
+
 # Offer fields that must all be present for a fare fact.
 REQUIRED_OFFER_FIELDS = ["flyFrom", "flyTo", "dTimeUTC", "aTimeUTC", "price", "deep_link", "route"]
 

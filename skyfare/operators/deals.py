@@ -155,9 +155,13 @@ def deal_history(facts: DataFrame, first_day, last_day, route=ROUTE) -> DataFram
     route's next pull day. The window only ever holds one row per pull day of a
     route, never the route's fares.
     """
+    return history_from_partials(route_day_partials(facts, route), first_day, last_day, route)
+
+
+def history_from_partials(parts: DataFrame, first_day, last_day, route=ROUTE) -> DataFrame:
+    """:func:`deal_history` from rows that :func:`route_day_partials` has made."""
     route = list(route)
     first, last = as_date(first_day), as_date(last_day)
-    parts = route_day_partials(facts, route)
     by_day = Window.partitionBy(*route).orderBy(PULL)
     upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = parts.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfare.functions.dates import weekend_friday
 from skyfare.functions.money import as_price, rounded_mean
 from skyfare.operators.deals import PULL, ROUTE
 
@@ -100,6 +101,21 @@ def route_price_trend(facts: DataFrame, as_of, window_days: int = 28) -> DataFra
                       "last_pull")
 
 
+def price_drops(facts: DataFrame) -> DataFrame:
+    """Trips (route and weekend) priced lower than at the last pull that had a fare for them.
+
+    A weekend is asked for during the few weeks before it, so a trip has few rows.
+    """
+    trip = ["requested_origin", "requested_destination", "friday"]
+    before = Window.partitionBy(*trip).orderBy(PULL)
+    priced = facts.withColumn("friday", weekend_friday(F.col(PULL), F.col("week"))).select(
+        *trip, PULL, "quote_price", F.lag(PULL).over(before).alias("previous_pull"),
+        F.lag("quote_price").over(before).alias("previous_price"), "deep_link")
+    return priced.where("quote_price < previous_price").select(
+        *trip, PULL, "quote_price", "previous_pull", "previous_price",
+        as_price(F.col("previous_price") - F.col("quote_price")).alias("price_drop"), "deep_link")
+
+
 def stale_routes(deals: DataFrame, max_age_days: int = 30) -> DataFrame:
     """Deals whose scored fare was pulled more than ``max_age_days`` before the run date.
 

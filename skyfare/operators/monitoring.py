@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions.dates import utc_date_of_timestamp
@@ -32,6 +32,27 @@ def api_error_items(classified: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_requests")))
 
 
+def fetch_retries(attempts: DataFrame) -> DataFrame:
+    """Per pull day: requests, calls, retried and unanswered requests, and latencies.
+
+    Log rows that were shipped twice count once. The latencies are the smallest ones that at
+    least half and 95 % of the day's calls don't exceed; they come from counts per latency,
+    so no task sorts a day's calls.
+    """
+    calls = attempts.distinct()
+    requests = calls.groupBy(*REQUEST_KEY).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("error").isNull()).alias("answers"))
+    days = requests.groupBy("pull_date").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.sum("n").alias("n_calls"),
+        F.count_if(F.col("n") >= 2).alias("n_retried"), F.count_if(F.col("answers") == 0).alias("n_unanswered"))
+
+    day = Window.partitionBy("pull_date")
+    counted = calls.where("latency_ms IS NOT NULL").groupBy("pull_date", "latency_ms").agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.select("pull_date", "latency_ms", F.sum("n").over(day.orderBy("latency_ms")).alias("up_to"), F.sum("n").over(day).alias("all"))
+    latencies = counted.groupBy(F.col("pull_date").alias("day")).agg(*(
+        F.min(F.when(100 * F.col("up_to") >= percent * F.col("all"), F.col("latency_ms"))).alias(f"p{percent}_latency_ms") for percent in (50, 95)))
+    return days.join(latencies, F.col("pull_date").eqNullSafe(F.col("day")), "left").drop("day")
+
+
 def duplicate_landings(landed: DataFrame) -> DataFrame:
     """Request keys that landed more than once and how many distinct bodies they got.
 

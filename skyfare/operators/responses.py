@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfare.functions.dates import utc_date_key
-from skyfare.functions.jsondoc import (REQUIRED_OFFER_FIELDS, RESPONSE,
+from skyfare.functions.dates import epoch_text_to_timestamp, utc_date_key
+from skyfare.functions.jsondoc import (REQUIRED_OFFER_FIELDS, RESPONSE, RESPONSE_WITH_FLIGHTS,
                                        has_member, is_direct, is_single_object)
 from skyfare.functions.keys import REQUEST_KEY, request_quote_id
 
@@ -52,9 +52,11 @@ def _chosen_offer(data):
     return F.get(data, best["pos"])
 
 
-def classify_responses(landed: DataFrame) -> DataFrame:
+def classify_responses(landed: DataFrame, members=RESPONSE) -> DataFrame:
     """Add ``status``, ``n_offers`` and the chosen ``offer`` to every landed row.
 
+    ``members`` is the schema of what is read from a body.
+
     Status is the first that applies: ``malformed`` (null, empty, truncated,
     glued or not an object), ``api_error`` (a top-level ``message`` member),
     ``empty`` (``data`` missing, null or ``[]``), ``incomplete`` (the chosen
@@ -66,7 +68,7 @@ def classify_responses(landed: DataFrame) -> DataFrame:
     bodies whose text mentions ``"message"`` at all.
     """
     checked = landed.select("*", is_single_object(F.col("body")).alias("_valid"))
-    parsed = checked.select("*", F.when(F.col("_valid"), F.from_json("body", RESPONSE)).alias("_doc"))
+    parsed = checked.select("*", F.when(F.col("_valid"), F.from_json("body", members)).alias("_doc"))
     data = F.col("_doc.data")
     chosen = parsed.select("*", _chosen_offer(data).alias("_offer"))
     offer = F.col("_offer")
@@ -149,6 +151,22 @@ def extract_quotes(classified: DataFrame, loaded_at) -> DataFrame:
             .select(*[exprs[name].alias(name) for name in FACT_COLUMNS]))
 
 
+def flight_legs(current: DataFrame) -> DataFrame:
+    """One row per leg of each accepted fare, numbered from 1 in the order of travel.
+
+    A leg's missing members are null; a fare without legs gives no row.
+    """
+    accepted = classify_responses(current, RESPONSE_WITH_FLIGHTS).filter(F.col("status") == "ok")
+    legs = accepted.select(*REQUEST_KEY, F.posexplode("offer.route").alias("at", "leg"))
+    return legs.select(
+        F.col("pull_date").alias("date_of_api_pull_key"), F.col("home_airport").alias("requested_origin"),
+        F.col("destination_airport").alias("requested_destination"), "week", (F.col("at") + 1).alias("leg_no"),
+        F.col("leg.flyFrom").alias("leg_origin"), F.col("leg.flyTo").alias("leg_destination"),
+        F.col("leg.airline").alias("airline"), F.col("leg.flight_no").alias("flight_no"),
+        epoch_text_to_timestamp(F.col("leg.dTimeUTC")).alias("departs_at"),
+        epoch_text_to_timestamp(F.col("leg.aTimeUTC")).alias("arrives_at"))
+
+
 def reject_rows(classified: DataFrame) -> DataFrame:
     """Rows that yield no fact, with the reason; bodies and errors kept as landed."""
     return classified.filter(F.col("status") != "ok").select(*REJECT_COLUMNS)

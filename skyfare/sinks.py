@@ -77,6 +77,12 @@ def write_report_csv(report: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
+def write_route_seed(seed: DataFrame, path: str) -> None:
+    """Write homes and their destinations as a seed file that ``read_route_seed`` reads."""
+    (seed.select("home_airport", "destination_airport").write.mode("overwrite").option("header", True).option("sep", ";")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def write_json_lines(df: DataFrame, root: str, partition_by: str) -> None:
     """Write records as JSON lines under ``<root>/<partition_by>=<value>/``.
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["route_seed", "quote_responses", "quote_fact", "subscribed_users", "movies", "ratings",
+TABLES = ["route_seed", "quote_responses", "quote_fact", "subscribed_users", "alert_rules", "fetch_attempts", "movies", "ratings",
           "documents"]
 
 
