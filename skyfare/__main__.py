@@ -9,6 +9,7 @@ Examples::
     python -m skyfare backfill --tables /data/tables --first 2026-06-01 --last 2026-10-28 --out /data/deal_history
     python -m skyfare load --tables /data/tables --facts /data/facts --rejects /data/rejects
     python -m skyfare serve --tables /data/tables --as-of 2026-10-01 --root /data/run
+    python -m skyfare run --tables /data/tables --as-of 2026-10-01 --root /data/run --url 'https://fares.example.org/search?' --headers key.json
     python -m skyfare lines --text /data/logs
     python -m skyfare sample --csv /data/ratings.csv --fraction 0.1 --out /data/sample
 """
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
+from pathlib import Path
 
 
 def main(argv=None) -> None:
@@ -41,6 +44,14 @@ def main(argv=None) -> None:
     serve.add_argument("--tables", required=True)
     serve.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
     serve.add_argument("--root", required=True)
+    run = sub.add_parser("run", help="collect, load, score and serve one run date; resumes after a stop")
+    run.add_argument("--tables", required=True)
+    run.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
+    run.add_argument("--root", required=True)
+    run.add_argument("--url", required=True, help="address of the fare service, up to its first parameter")
+    run.add_argument("--headers", help="JSON file of request headers, such as the service's key")
+    run.add_argument("--rate", type=float, default=1.0, help="requests a second, over all tasks")
+    run.add_argument("--tasks", type=int, default=1)
     lines = sub.add_parser("lines", help="count lines, and those with an a and with a b, in text files")
     lines.add_argument("--text", required=True)
     sample = sub.add_parser("sample", help="write a seeded sample of a header CSV, each row with a random id")
@@ -52,6 +63,7 @@ def main(argv=None) -> None:
 
     from skyfare import sinks
     from skyfare.operators import deals as deal_ops
+    from skyfare.operators import fetching
     from skyfare.plans import collect, fares, landing, tables
     from skyfare.session import build_session
     from skyfare.tables import read_table
@@ -68,6 +80,12 @@ def main(argv=None) -> None:
         collect.score_and_serve(spark, fares.history(spark, args.tables),
                                 read_table(spark, args.tables, "subscribed_users"), args.as_of,
                                 collect.RunPaths(args.root))
+    elif args.command == "run":
+        headers = json.loads(Path(args.headers).read_text(encoding="utf-8")) if args.headers else None
+        seed, legacy, subscribers = (read_table(spark, args.tables, t) for t in ("route_seed", "quote_fact", "subscribed_users"))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        collect.daily_fare_run(spark, seed, legacy, subscribers, args.as_of, fetching.http_transport(headers=headers),
+                               collect.RunPaths(args.root), now, args.rate, args.tasks, args.url)
     elif args.command == "lines":
         tables.line_profile(spark, args.text).show(truncate=False)
     elif args.command == "sample":
