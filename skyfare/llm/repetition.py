@@ -23,12 +23,16 @@ FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """Limits for a text; repeats of fewer than ``window`` words don't count."""
+    """Limits for a text; repeats of fewer than ``window`` words don't count.
+
+    A passage and its copy cover twice its length, so a limit on the longest repeat only
+    matters below half of that on the repeated part.
+    """
 
     window: int = 8
     min_words: int = 20
     max_repeated_percent: int = 30
-    max_longest_percent: int = 30
+    max_longest_percent: int = 10
 
 
 def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

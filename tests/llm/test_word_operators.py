@@ -66,6 +66,16 @@ def test_repetitive_texts_are_dropped(spark):
     assert kept.columns == ["doc_id", "text", "word", "class", "key"]
 
 
+def test_one_long_repeat_is_enough_to_drop_a_text(spark):
+    words = [f"w{i}" for i in range(10_000)]
+    pasted_twice = words[:8_600] + words[:1_400]
+    short_repeats = words[:9_000] + words[:500] + words[2_000:2_500]
+    rules = repetition.RepetitionRules()
+    measured = documents(spark, [" ".join(pasted_twice), " ".join(short_repeats), " ".join(words)]).select("doc_id", repetition.repetition("text").alias("m"))
+    failed, kept = repetition.judged(measured.m, rules)
+    assert {r[0]: r[1:] for r in measured.select("doc_id", failed, kept).collect()} == {0: (False, False), 1: (False, True), 2: (False, True)}
+
+
 def test_contamination_matches_brute_force(spark):
     texts = random_texts(5)
     items = [(1, " ".join((texts[3] + " " + texts[4]).split()[:14])), (2, "w1"), (3, None), (4, "..."), (None, "w2"), (1, "w5 w6"), (5, texts[9].upper())]
