@@ -6,11 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-LONGEST_PIECE = 12
 STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Leaves the 20 bits that tell quickly that no piece has a hash.
+#: Leaves the 20 bits that tell quickly that no piece begins with a hash's letters.
 PRESENT_SHIFT = np.uint64(44)
-Edges = tuple[np.ndarray, np.ndarray]
+Edges = tuple[int, np.ndarray, np.ndarray]
 
 
 def _next_hash(before: np.ndarray | int, letters: np.ndarray) -> np.ndarray:
@@ -26,12 +25,10 @@ class Lattice:
     """
 
     def __init__(self, pieces: list[bytes]):
-        kept = dict.fromkeys(p.lower() for p in pieces if 0 < len(p) <= LONGEST_PIECE)
+        kept = dict.fromkeys(p.lower() for p in pieces if p)
         kept |= dict.fromkeys(bytes([b]) for b in range(256))
         self.pieces = list(kept)
-        codes = [_hash_of(p) for p in self.pieces]
-        order = np.argsort(np.array(codes, np.uint64))
-        self.keys, self.numbers = np.array(codes, np.uint64)[order], order
+        self.keys, self.numbers = _beginnings(self.pieces)
         self.present = np.zeros(1 << 20, bool)
         self.present[self.keys >> PRESENT_SHIFT] = True
         self.scores = np.log(1 / (np.arange(len(self.pieces)) + 50.0))
@@ -42,18 +39,29 @@ class Lattice:
         self.scores = np.log((expected + 0.01) / (expected + 0.01).sum())
 
     def _pieces_at(self, letters: np.ndarray) -> list[list[Edges]]:
-        """[start][length - 1] -> the words with a piece there, and its number."""
+        """[start] -> lengths of pieces found there, each with the words that have one and its number.
+
+        Letters are followed only as long as some piece begins with them, so long pieces cost
+        little where there are none.
+        """
         length, n = letters.shape
         found: list[list[Edges]] = [[] for _ in range(length)]
-        now = np.zeros((length, n), np.uint64)
-        for size in range(min(LONGEST_PIECE, length)):
-            now = _next_hash(now[: length - size], letters[size:])
-            for start, hashes in enumerate(now):
-                words = np.flatnonzero(self.present[hashes >> PRESENT_SHIFT])
-                hashes = hashes[words]
-                at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-                same = self.keys[at] == hashes
-                found[start].append((words[same], self.numbers[at[same]]))
+        starts, words = np.repeat(np.arange(length), n), np.tile(np.arange(n), length)
+        now, size = np.zeros(length * n, np.uint64), 0
+        while len(starts):
+            now = _next_hash(now, letters[starts + size, words])
+            size += 1
+            some = np.flatnonzero(self.present[now >> PRESENT_SHIFT])
+            at = np.minimum(np.searchsorted(self.keys, now[some]), len(self.keys) - 1)
+            same = self.keys[at] == now[some]
+            some, numbers = some[same], self.numbers[at[same]]
+            starts, words, now = starts[some], words[some], now[some]
+            whole = np.flatnonzero(numbers >= 0)
+            first, begin = np.unique(starts[whole], return_index=True)
+            for start, part in zip(first, np.split(whole, begin[1:])):
+                found[start].append((size, words[part], numbers[part]))
+            on = starts + size < length
+            starts, words, now = starts[on], words[on], now[on]
         return found
 
     def _groups(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,7 +75,7 @@ class Lattice:
         total = np.full((len(edges) + 1, n), -np.inf)
         total[0] = 0
         for start, by_size in enumerate(edges):
-            for size, (words, pieces) in enumerate(by_size, 1):
+            for size, words, pieces in by_size:
                 end = total[start + size]
                 end[words] = np.logaddexp(end[words], total[start, words] + self.scores[pieces])
         return total
@@ -89,7 +97,7 @@ class Lattice:
             after[-1] = 0
             used, shares = [], []
             for start in range(len(edges) - 1, -1, -1):
-                for size, (some, pieces) in enumerate(edges[start], 1):
+                for size, some, pieces in edges[start]:
                     rest = self.scores[pieces] + after[start + size, some]
                     after[start, some] = np.logaddexp(after[start, some], rest)
                     used.append(pieces)
@@ -98,8 +106,19 @@ class Lattice:
         return uses
 
 
-def _hash_of(piece: bytes) -> int:
-    now = np.zeros(1, np.uint64)
-    for letter in piece:
-        now = _next_hash(now, np.array([letter]))
-    return int(now[0])
+def _beginnings(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all beginnings of pieces, each with the piece's number, or -1 if it is none itself."""
+    sizes = np.array([len(p) for p in pieces])
+    letters, begin = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
+    hashes, numbers = [], []
+    at, now = np.arange(len(pieces)), np.zeros(len(pieces), np.uint64)
+    for size in range(1, sizes.max() + 1):
+        now = _next_hash(now, letters[begin[at] + size - 1])
+        hashes.append(now)
+        numbers.append(np.where(sizes[at] == size, at, -1))
+        longer = sizes[at] > size
+        at, now = at[longer], now[longer]
+    every, number = np.concatenate(hashes), np.concatenate(numbers)
+    order = np.lexsort((-number, every))
+    keys, first = np.unique(every[order], return_index=True)
+    return keys, number[order][first]

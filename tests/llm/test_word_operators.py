@@ -135,13 +135,14 @@ def test_likelihood_counts_and_base(spark):
 
 def test_lattice_sums_over_all_segmentations():
     from skyfare.llm.lattice import Lattice
-    lattice = Lattice([b" a", b"b", b"ab", b" ab", b"bb"])
+    lattice = Lattice([b" a", b"b", b"ab", b" ab", b"bb", b" understanding", b"standing"])
     score = dict(zip(lattice.pieces, lattice.scores))
 
     def summed(rest):
         return 1.0 if not rest else sum(math.exp(score[rest[:k]]) * summed(rest[k:]) for k in range(1, len(rest) + 1) if rest[:k] in score)
 
-    for word in (b"ab", b"abb", b"", b"abbab"):
+    assert b" understanding" in score
+    for word in (b"ab", b"abb", b"", b"abbab", b"understanding", b"understandings", b"understand"):
         assert lattice.log_probability([word])[0] == pytest.approx(math.log(summed(b" " + word)))
 
 
