@@ -37,7 +37,6 @@ CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 PROPOSED = re.compile(r"[A-Za-z0-9_/+.-]{8,}|[0-9][0-9 ().-]{7,}[0-9]")
 TELLING = re.compile(r"(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[=:]\s*[\"']?$", re.I)
-LONGEST_JUDGED = 200
 
 
 class Span(NamedTuple):
@@ -92,7 +91,7 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
 
 def proposals(text: str, plain_words: bool = False) -> list[tuple[int, int]]:
     found = ((m.start(), m.end() - len(m[0]) + len(m[0].rstrip("./-"))) for m in PROPOSED.finditer(text))
-    return [(a, b) for a, b in found if b - a >= 8 and b - a <= LONGEST_JUDGED and (plain_words or any(c.isdigit() for c in text[a:b]))]
+    return [(a, b) for a, b in found if b - a >= 8 and (plain_words or any(c.isdigit() for c in text[a:b]))]
 
 
 def weak_label(text: str, start: int, end: int, strict: list[Span]) -> int | None:

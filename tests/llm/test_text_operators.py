@@ -44,6 +44,15 @@ def test_learnt_spans_and_redaction(spark):
     assert all("password=<secret> in version" in rows[i] for i in range(400))
 
 
+def test_credentials_of_any_length_and_wording(spark):
+    # Made-up credentials: a token of 1,000 signs among short ones.
+    token = "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(16))[:1000]
+    texts = [f"some plain wording number {i} password={hashlib.md5(str(i).encode()).hexdigest()} in version 4.0.{i} of 2021-2022" for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (400, f"see access_token={token} here")], "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id >= 400").collect()}
+    assert rows[400] == "see access_token=<secret> here"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up wording: "grumbel" stands for any insult, inflected in many ways.
     toxic = [(i, f"the day {i * 7} was long and grumbel{i % 9}ing fine words follow here", 1) for i in range(0, 600, 3)]
