@@ -1,16 +1,20 @@
 """Personal data and credentials in texts: strict patterns plus candidates judged by boosted trees.
 
 E-mail addresses, IP addresses, payment cards and phone numbers of a strict form are always
-reported. Beyond these, generous generators propose every longer run of signs with a digit
-and every long number; proposals may overlap. Boosted trees judge each by its format (length,
-share of digits and capitals, variety of signs, check sum) and context (a word such as
-``password`` before it). What passes the calibrated threshold and overlaps nothing better is
-reported as ``secret``.
+reported. Beyond these, generous generators propose every longer run of signs with a digit,
+every long number and every value assigned to a telling word; proposals may overlap.
+Boosted trees judge each by its format (length, share of digits and capitals, variety of
+signs, check sum) and context (a word such as ``password`` before it). What passes the
+calibrated threshold and overlaps nothing better is reported as ``secret``; of equally good
+ones, the longest.
 
 The trees learn from a bounded sample of texts without hand-made labels: strict matches and
 values assigned to a telling word are positive; plain words, versions and other numbers are
 negative; long mixtures of letters and digits without such a word are left for the trees to
-judge. The threshold is the lowest that keeps the wanted precision on texts held back.
+judge. Format and context should each be enough: so a text also gives one of its words as if
+assigned to a telling word, and its assigned mixtures as if they stood alone, both as
+positive, unless it is held back. The threshold is the lowest that keeps the wanted
+precision on texts held back.
 
 Positions are code points, ends exclusive. Null and empty texts have no spans.
 """
@@ -35,8 +39,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-PROPOSED = re.compile(r"[A-Za-z0-9_/+.-]{8,}|[0-9][0-9 ().-]{7,}[0-9]")
-TELLING = re.compile(r"(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[=:]\s*[\"']?$", re.I)
+RUN = re.compile(r"[A-Za-z0-9_/+.-]{8,}")
+NUMBER = re.compile(r"[0-9][0-9 ().-]{7,}[0-9]")
+TELLING_WORD = r"(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[=:]\s*[\"']?"
+TELLING = re.compile(TELLING_WORD + "$", re.I)
+ASSIGNED = re.compile(TELLING_WORD + r"([^\s\"'&]+)", re.I)
 
 
 class Span(NamedTuple):
@@ -90,8 +97,11 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
 
 
 def proposals(text: str, plain_words: bool = False) -> list[tuple[int, int]]:
-    found = ((m.start(), m.end() - len(m[0]) + len(m[0].rstrip("./-"))) for m in PROPOSED.finditer(text))
-    return [(a, b) for a, b in found if b - a >= 8 and (plain_words or any(c.isdigit() for c in text[a:b]))]
+    """Candidates of every generator; those of different generators may overlap."""
+    long = [(m.start(), m.start() + len(m[0].rstrip("./-"))) for pattern in (RUN, NUMBER) for m in pattern.finditer(text)]
+    found = {(a, b) for a, b in long if b - a >= 8 and (plain_words or any(c.isdigit() for c in text[a:b]))}
+    found |= {(m.start(1), m.start(1) + len(value)) for m in ASSIGNED.finditer(text) if (value := m[1].rstrip(".,;:)]}"))}
+    return sorted(found)
 
 
 def weak_label(text: str, start: int, end: int, strict: list[Span]) -> int | None:
@@ -115,6 +125,11 @@ def learn(documents: DataFrame, most_texts: int = 4_000, precision: float = 0.98
                 spans = proposals(text or "", plain_words=True)
                 spans = sorted(spans, key=lambda s: not any(c.isdigit() for c in text[s[0] : s[1]]))[:50]
                 found += [(label, part, features(text, a, b)) for a, b in spans if (label := weak_label(text, a, b, strict)) is not None]
+                if part and (words := (text or "").split()):
+                    word = words[len(text) % len(words)]
+                    found.append((1, part, features(f"password={word}", 9, 9 + len(word))))
+                    alone = [text[a:b] for a, b in spans if TELLING.search(text, max(0, a - 40), a)]
+                    found += [(1, part, features(value, 0, len(value))) for value in alone if weak_label(value, 0, len(value), []) is None]
             labels, parts, values = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(parts, pa.int32()), pa.array(values, pa.list_(pa.float64()))], ["label", "part", "features"])
 
@@ -136,13 +151,20 @@ def learn(documents: DataFrame, most_texts: int = 4_000, precision: float = 0.98
 def all_spans(text: str, judge: Judge) -> tuple[list[Span], list[Span]]:
     """Strict spans, and those that the trees add."""
     strict = strict_spans(text)
-    open_to = [(a, b) for a, b in proposals(text) if not any(s.start < b and a < s.end for s in strict)] if judge.trees else []
+    proposed = proposals(text) if judge.trees else []
+    if not proposed:
+        return strict, []
+    taken = bytearray(len(text))
+    for s in strict:
+        taken[s.start : s.end] = b"\1" * (s.end - s.start)
+    open_to = [(a, b) for a, b in proposed if taken.find(1, a, b) < 0]
     if not open_to:
         return strict, []
     scores = boosting.probability(judge.trees, np.array([features(text, a, b) for a, b in open_to]))
     added: list[Span] = []
-    for score, (a, b) in sorted(zip(-scores, open_to)):
-        if -score >= judge.threshold and not any(s.start < b and a < s.end for s in added):
+    for score, (a, b) in sorted(zip(-scores, open_to), key=lambda x: (x[0], x[1][0] - x[1][1], x[1])):
+        if -score >= judge.threshold and taken.find(1, a, b) < 0:
+            taken[a:b] = b"\1" * (b - a)
             added.append(Span("secret", a, b))
     return strict, sorted(added)
 

@@ -45,12 +45,19 @@ def test_learnt_spans_and_redaction(spark):
 
 
 def test_credentials_of_any_length_and_wording(spark):
-    # Made-up credentials: a token of 1,000 signs among short ones.
+    # Made-up credentials: a token of 1,000 signs and a password of plain words among short ones.
     token = "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(16))[:1000]
     texts = [f"some plain wording number {i} password={hashlib.md5(str(i).encode()).hexdigest()} in version 4.0.{i} of 2021-2022" for i in range(400)]
-    docs = spark.createDataFrame([*enumerate(texts), (400, f"see access_token={token} here")], "doc_id long, text string")
+    docs = spark.createDataFrame([*enumerate(texts), (400, f"see access_token={token} here"), (401, "set password=SummerSunshine today"), (402, "pwd: abc$Plain!wording")], "doc_id long, text string")
     rows = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id >= 400").collect()}
-    assert rows[400] == "see access_token=<secret> here"
+    assert rows == {400: "see access_token=<secret> here", 401: "set password=<secret> today", 402: "pwd: <secret>"}
+
+
+def test_proposals_overlap():
+    # Made-up numbers and credentials.
+    text = "call 555 0123-4567-89ab or token=Summer$unshine99"
+    found = {text[a:b] for a, b in personal_data.proposals(text)}
+    assert found == {"555 0123-4567-89", "0123-4567-89ab", "Summer$unshine99", "unshine99"}
 
 
 def test_toxicity_on_held_out_texts(spark):
