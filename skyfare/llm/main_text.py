@@ -7,8 +7,8 @@ copies of an article under two addresses share every line, so lines inside an el
 marked as the article are never deleted; and menus or adverts that differ from page to page
 aren't shared, so parts marked as such are always deleted.
 
-Pages without such an article keep what is neither shared nor marked; if a page shares all
-its lines, it is a copy and keeps them. A page without html has an empty text. Pages are
+Outside the article, too, a page keeps what is neither shared nor marked; if nothing would
+be left, it is a copy and keeps its shared lines. A page without html has an empty text. Pages are
 dealt out by ranges of host and path, so a large host spreads over many tasks; at the edge
 of a range a page is paired with its neighbour inside.
 """
@@ -51,11 +51,10 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The lines of a page that are its own or marked as the article."""
+    """The lines of a page that are its own or marked as the article, without marked furniture."""
     shared = shared_lines([x.text for x in lines], [x.text for x in neighbour])
     own = [x for i, x in enumerate(lines) if x.part != Part.FURNITURE and (x.part == Part.MAIN or i not in shared)]
-    article = [x for x in own if x.part == Part.MAIN]
-    return "\n".join(x.text for x in article or own or [x for x in lines if x.part != Part.FURNITURE])
+    return "\n".join(x.text for x in own or [x for x in lines if x.part != Part.FURNITURE])
 
 
 def _with_neighbours(pages: Iterable[tuple]) -> Iterator[tuple]:

@@ -81,6 +81,11 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert main_text.main_text(markup.lines_of(pages[2][2]), markup.lines_of(pages[3][2])) == "own one"
 
 
+def test_own_lines_outside_an_article_element_stay():
+    page = "<p>Site name</p><div><p>body {0}</p><p>more {0}</p></div><article>teaser</article><footer>f {0}</footer>"
+    assert main_text.main_text(markup.lines_of(page.format(1)), markup.lines_of(page.format(2))) == "body 1\nmore 1\nteaser"
+
+
 @pytest.mark.parametrize("a, b, shared", [("abcd", "xbyd", {1, 3}), ("", "a", set()), ("aab", "ab", {0, 2})])
 def test_shared_lines(a, b, shared):
     found = main_text.shared_lines(list(a), list(b))
