@@ -9,8 +9,9 @@ aren't shared, so parts marked as such are always deleted.
 
 Outside the article, too, a page keeps what is neither shared nor marked; if nothing would
 be left, it is a copy and keeps its shared lines. A page without html has an empty text. Pages are
-dealt out by ranges of host and path, so a large host spreads over many tasks; at the edge
-of a range a page is paired with its neighbour inside.
+dealt out by ranges of host and path, so a large host spreads over many tasks; the pages at
+the edges of a range are also handed to the next one, so that every page meets both its
+neighbours.
 """
 
 from __future__ import annotations
@@ -58,15 +59,35 @@ def main_text(lines: list[Line], neighbour: list[Line]) -> str:
 
 
 def _with_neighbours(pages: Iterable[tuple]) -> Iterator[tuple]:
-    """(page_id, url, text) of pages (page_id, url, host, path, lines) in order of host and path."""
+    """(page_id, url, text) of pages (page_id, url, host, path, lines, own) in order of host and path.
+
+    Pages that aren't ``own`` only serve as neighbours.
+    """
     before, page = None, None
     for after in chain(pages, [None]):
-        if page:
+        if page and page[5]:
             near = [(len(os.path.commonprefix([page[3], x[3]])), x[4]) for x in (before, after) if x and x[2] == page[2]]
             yield page[0], page[1], main_text(page[4], max(near, key=lambda x: x[0])[1] if near else [])
         before, page = page, after
 
 
+def _in_ranges(placed: DataFrame) -> DataFrame:
+    """One range of host and path a partition, in order, with the nearest page of each range beside it (``own`` is false)."""
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct("host", "path", "page_id")
+    dealt = placed.select("host", "path", "page_id").repartitionByRange(parts, "host", "path", "page_id").select(F.spark_partition_id().alias("part"), key.alias("key"))
+    ends = dealt.groupBy("part").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    edges = ends.agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("edges"))
+    numbered = placed.crossJoin(F.broadcast(edges)).withColumn("at", F.size(F.filter("edges", lambda e: e["first"] <= key)) - 1)
+    edge = F.get("edges", F.col("at"))
+    goes_to = F.array(
+        F.struct(F.col("at").alias("range"), F.lit(True).alias("own")),
+        F.when((edge["first"] == key) & (F.col("at") > 0), F.struct((F.col("at") - 1).alias("range"), F.lit(False).alias("own"))),
+        F.when((edge["last"] == key) & (F.col("at") < F.size("edges") - 1), F.struct((F.col("at") + 1).alias("range"), F.lit(False).alias("own"))))
+    handed = numbered.select(*placed.columns, F.explode(F.filter(goes_to, lambda g: g.isNotNull())).alias("to"))
+    return handed.select(*placed.columns, "to.own", "to.range").repartitionById(parts, F.col("range")).drop("range").sortWithinPartitions("host", "path", "page_id")
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url and text for each row of ``pages`` (page_id, url, html)."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), SITE, k) for k in (1, 2))
@@ -80,8 +101,8 @@ def extract(pages: DataFrame) -> DataFrame:
                 for some in slices(batch.column("html")):
                     rows = batch.slice(start, len(some))
                     start += len(some)
-                    for row in zip(*(rows.column(c).to_pylist() for c in ("page_id", "url", "host", "path", "html"))):
-                        yield *row[:4], lines_of(row[4] or "")
+                    for row in zip(*(rows.column(c).to_pylist() for c in ("page_id", "url", "host", "path", "html", "own"))):
+                        yield *row[:4], lines_of(row[4] or ""), row[5]
 
         held, size = [], 0
         for row in _with_neighbours(parsed()):
@@ -97,8 +118,7 @@ def extract(pages: DataFrame) -> DataFrame:
         ids, urls, found = zip(*rows)
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
-    ranged = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return ranged.mapInArrow(texts, kinds.add("text", "string"))
+    return _in_ranges(placed).mapInArrow(texts, kinds.add("text", "string"))
 
 
 def main_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert main_text.main_text(markup.lines_of(pages[2][2]), markup.lines_of(pages[3][2])) == "own one"
 
 
+def test_pages_alone_in_their_range_meet_their_neighbours(spark):
+    pages = [(i, f"http://a.org/{i}", f"<p>Site name</p><p>own {i}</p><p>All rights</p>") for i in range(8)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        rows = main_text.extract(spark.createDataFrame([*pages, (None, None, None)], "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert sorted((r.page_id, r.text) for r in rows if r.url) == [(i, f"own {i}") for i in range(8)] and len(rows) == 9
+
+
 def test_own_lines_outside_an_article_element_stay():
     page = "<p>Site name</p><div><p>body {0}</p><p>more {0}</p></div><article>teaser</article><footer>f {0}</footer>"
     assert main_text.main_text(markup.lines_of(page.format(1)), markup.lines_of(page.format(2))) == "body 1\nmore 1\nteaser"
