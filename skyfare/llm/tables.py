@@ -28,3 +28,17 @@ def maybe_in(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
 
     wanted = F.broadcast(members.select(bucket(F.col(key)).alias("wanted_bucket")).distinct())
     return df.join(wanted, bucket(F.col(key)) == F.col("wanted_bucket"), "left_semi")
+
+
+def join_totals(df: DataFrame, totals: DataFrame, on: list[str], spread: str, copies: int = 32) -> DataFrame:
+    """``df`` with the columns of ``totals``, one row per key, null keys matching each other.
+
+    One key may hold a large share of ``df``: its rows are dealt out over ``copies`` copies of
+    the key's total by a hash of the ``spread`` column.
+    """
+    names = {name: f"total_{name}" for name in on}
+    copied = totals.withColumnsRenamed(names).withColumn("total_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    same = F.pmod(F.xxhash64(spread), F.lit(copies)).cast("int") == F.col("total_copy")
+    for name, other in names.items():
+        same &= F.col(name).eqNullSafe(F.col(other))
+    return df.join(copied, same, "left").drop("total_copy", *names.values())
