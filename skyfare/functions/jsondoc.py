@@ -45,6 +45,13 @@ RESPONSE_WITH_FLIGHTS = StructType([
     *[f for f in RESPONSE if f.name != "data"],
 ])
 
+# Offers with their bag prices, a member whose own members vary. It is kept as text here, so
+# that an odd price can't make the rest of the answer unreadable.
+RESPONSE_WITH_BAGS = StructType([
+    StructField("data", ArrayType(StructType([*OFFER, StructField("bags_price", StringType())]))),
+    *[f for f in RESPONSE if f.name != "data"],
+])
+
 # Offer fields that must all be present for a fare fact.
 REQUIRED_OFFER_FIELDS = ["flyFrom", "flyTo", "dTimeUTC", "aTimeUTC", "price", "deep_link", "route"]
 

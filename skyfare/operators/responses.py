@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfare.functions.dates import epoch_text_to_timestamp, utc_date_key
-from skyfare.functions.jsondoc import (REQUIRED_OFFER_FIELDS, RESPONSE, RESPONSE_WITH_FLIGHTS,
-                                       has_member, is_direct, is_single_object)
+from skyfare.functions.jsondoc import (REQUIRED_OFFER_FIELDS, RESPONSE, RESPONSE_WITH_BAGS,
+                                       RESPONSE_WITH_FLIGHTS, has_member, is_direct, is_single_object)
 from skyfare.functions.keys import REQUEST_KEY, request_quote_id
+from skyfare.functions.money import PRICE
 
 LANDING_COLUMNS = REQUEST_KEY + ["url", "body", "error", "landed_at"]
 
@@ -52,10 +53,11 @@ def _chosen_offer(data):
     return F.get(data, best["pos"])
 
 
-def classify_responses(landed: DataFrame, members=RESPONSE) -> DataFrame:
+def classify_responses(landed: DataFrame, members=RESPONSE, all_offers: bool = False) -> DataFrame:
     """Add ``status``, ``n_offers`` and the chosen ``offer`` to every landed row.
 
-    ``members`` is the schema of what is read from a body.
+    ``members`` is the schema of what is read from a body; ``all_offers`` adds the whole
+    list as ``offers``.
 
     Status is the first that applies: ``malformed`` (null, empty, truncated,
     glued or not an object), ``api_error`` (a top-level ``message`` member),
@@ -89,6 +91,7 @@ def classify_responses(landed: DataFrame, members=RESPONSE) -> DataFrame:
         *landed.columns, "status", n_offers.cast("int").alias("n_offers"),
         F.when(F.col("status") == "ok", offer).alias("offer"),
         F.when(F.col("status") == "api_error", F.col("_doc.message")).alias("api_message"),
+        *([data.alias("offers")] if all_offers else []),
     )
     return parse_once(result)
 
@@ -167,6 +170,27 @@ def flight_legs(current: DataFrame) -> DataFrame:
         epoch_text_to_timestamp(F.col("leg.aTimeUTC")).alias("arrives_at"))
 
 
+def fares_with_bags(current: DataFrame, bags: int = 1) -> DataFrame:
+    """Per request key, the offer that is cheapest together with ``bags`` checked bags.
+
+    An offer's bag prices are a map from a number of bags, as text, to their price together.
+    Offers without that number don't sell it and don't count; a request without any offer that
+    counts gives no row. Ties go to the lower bare fare, then to the first offer.
+    """
+    classified = classify_responses(current, RESPONSE_WITH_BAGS, all_offers=True).filter(F.col("status").isin("ok", "incomplete"))
+
+    def priced(offer, position):
+        bag = F.try_element_at(F.from_json(offer["bags_price"], "map<string,string>"), F.lit(str(bags))).try_cast(PRICE)
+        return F.struct((offer["price"] + bag).cast(PRICE).alias("total_price"), offer["price"].alias("quote_price"),
+                        position.alias("position"), bag.alias("bag_price"))
+
+    totals = F.filter(F.transform("offers", priced), lambda o: o["total_price"].isNotNull())
+    best = classified.select(*REQUEST_KEY, "offers", F.array_min(totals).alias("best")).filter("best IS NOT NULL")
+    offer = F.get("offers", F.col("best.position"))
+    return best.select(*REQUEST_KEY, offer["flyFrom"].alias("origin_airport_cd"), offer["flyTo"].alias("destination_airport_cd"),
+                       "best.quote_price", "best.bag_price", "best.total_price", offer["deep_link"].alias("deep_link"))
+
+
 def reject_rows(classified: DataFrame) -> DataFrame:
     """Rows that yield no fact, with the reason; bodies and errors kept as landed."""
     return classified.filter(F.col("status") != "ok").select(*REJECT_COLUMNS)
