@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -179,7 +180,7 @@ class Codec(dict):
             return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(definition: Broadcast) -> Codec:
     return Codec(definition.value)
 
@@ -194,13 +195,16 @@ def encode(df: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str =
     """Add the token ids of each whole text as an array of int."""
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        codec, offsets, values = _codec(vocabulary), [0], []
-        for some in slices(texts):
-            for found in codec.encode_all([text or "" for text in some.to_pylist()]):
-                values.append(found)
-                offsets.append(offsets[-1] + len(found))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(vocabulary)
+        for texts in batches:
+            offsets, values = [0], []
+            for some in slices(texts):
+                for found in codec.encode_all([text or "" for text in some.to_pylist()]):
+                    values.append(found)
+                    offsets.append(offsets[-1] + len(found))
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
+        codec.clear()  # idle workers keep their memory
 
     return df.withColumn(ids, encoded(F.col(text)))
 

@@ -3,15 +3,16 @@
 An item's text is cut into windows of ``window`` consecutive words; a shorter item is one
 window. A document is hit by a window only if it holds all its words, so the window's
 rarest word must be there too: that one is the window's prefix, and documents are joined on
-it alone. Words are ordered by how many windows hold them, then by length, since long words
-are rarer. A match tells where the whole window would lie; it must fit inside the document,
-and its words are compared one by one.
+it alone. Words are ordered by how often the documents hold them, counted by hash bucket. A
+match tells where the whole window would lie; it must fit inside the document, and its words
+are compared one by one.
 
 Before the join, words that are no window's prefix are dropped by a table of hash buckets.
-It has at most ``BUCKETS`` short rows whatever the number of items, so it is broadcast.
+That table and the counts have at most ``BUCKETS`` short rows whatever the number of items
+and documents, so both are broadcast.
 
-Null texts have no words and hit nothing. Items without an id can't be reported and are
-skipped; repeated items are all reported.
+Null texts have no words and hit nothing. Items without an id make a document contaminated
+but aren't named; repeated items are all reported.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfare.llm.tables import written
+from skyfare.llm.text import lower_ascii
+
 BUCKETS = 1 << 18
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """Lower-cased (A-Z) runs of letters and digits; every sign beyond ASCII counts as a letter."""
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.filter(F.split(F.coalesce(lowered, F.lit("")), SEPARATORS), lambda w: w != "")
+    return F.filter(F.split(F.coalesce(lower_ascii(text), F.lit("")), SEPARATORS), lambda w: w != "")
 
 
 def bucket(word: Column) -> Column:
@@ -36,23 +38,28 @@ def bucket(word: Column) -> Column:
 
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """Distinct (item_id, words) for each window of every item."""
-    words = items.where("item_id IS NOT NULL").select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    words = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     return words.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, window))).alias("words")).distinct()
 
 
-def with_prefix(windows: DataFrame) -> DataFrame:
+def bucket_counts(documents: DataFrame) -> DataFrame:
+    """How many words of the documents fall into each hash bucket."""
+    words = documents.select(F.explode(words_of(F.col("text"))).alias("word"))
+    return words.groupBy(bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("n"))
+
+
+def with_prefix(windows: DataFrame, counts: DataFrame) -> DataFrame:
     """Each distinct window with its rarest word and where in the window that stands (from 0)."""
-    each = windows.select("words").distinct()
-    common = each.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    placed = each.select("words", F.posexplode("words").alias("at", "word")).join(common, "word")
-    first = F.min(F.struct("n", (-F.length("word")).alias("shorter"), "word", "at")).alias("first")
+    placed = windows.select("words").distinct().select("words", F.posexplode("words").alias("at", "word"))
+    placed = placed.join(F.broadcast(counts), bucket(F.col("word")) == F.col("bucket"), "left")
+    first = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at")).alias("first")
     return placed.groupBy("words").agg(first).select("words", F.col("first.word").alias("word"), F.col("first.at").alias("at"))
 
 
 def occurrences(documents: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     """Every place where a document holds a window: doc_id, start (from 0), words."""
-    prefixes = with_prefix(windows)
+    prefixes = written(with_prefix(windows, bucket_counts(documents)), "window-prefixes")
     placed = documents.select("doc_id", words_of(F.col("text")).alias("all")).select("doc_id", "all", F.posexplode("all").alias("pos", "word"))
     wanted = F.broadcast(prefixes.select(bucket(F.col("word")).alias("bucket")).distinct())
     near = placed.join(wanted, bucket(F.col("word")) == F.col("bucket"), "left_semi")
@@ -86,7 +93,8 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> D
 
 def without_contaminated(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Only the documents that hold no window of any item; all columns stay as they are."""
-    return documents.join(contamination(documents, items, window).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    contaminated = written(contamination(documents, items, window).select("doc_id"), "contaminated")
+    return documents.join(contaminated, "doc_id", "left_anti").select(documents.columns)
 
 
 def contamination_report(spark: SparkSession, folder: str, window: int = 10) -> DataFrame:

@@ -21,6 +21,7 @@ shingle. Shingles are compared as 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -58,6 +59,7 @@ class WordHashes(dict):
         return found
 
 
+#: Remembered within a task; cleared at its end, since idle workers keep their memory.
 HASHES = WordHashes()
 
 
@@ -126,14 +128,16 @@ def indexed(text: str | Column, rule: Similarity) -> Column:
     """A struct of the set's size, a digest of the set, and its index keys."""
 
     @F.arrow_udf("n_shingles long, digest string, keys array<long>")
-    def described(texts: pa.Array) -> pa.Array:
-        sizes, digests, found = [], [], []
-        for text in _bytes(texts):
-            shingles = shingle_set(text, rule.width)
-            sizes.append(len(shingles))
-            digests.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))
-            found.append(keys(shingles, rule))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(found)], ["n_shingles", "digest", "keys"])
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            sizes, digests, found = [], [], []
+            for text in _bytes(texts):
+                shingles = shingle_set(text, rule.width)
+                sizes.append(len(shingles))
+                digests.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))
+                found.append(keys(shingles, rule))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(found)], ["n_shingles", "digest", "keys"])
+        HASHES.clear()
 
     return described(text)
 
@@ -142,8 +146,10 @@ def shingled(text: str | Column, width: int) -> Column:
     """The set of shingle hashes of each text."""
 
     @F.arrow_udf("array<long>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return _lists([shingle_set(text, width) for text in _bytes(texts)])
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _lists([shingle_set(text, width) for text in _bytes(texts)])
+        HASHES.clear()
 
     return hashed(text)
 

@@ -114,7 +114,10 @@ def weak_label(text: str, start: int, end: int, strict: list[Span]) -> int | Non
 
 
 def learn(documents: DataFrame, most_texts: int = 4_000, precision: float = 0.98) -> Judge:
-    """Fit trees and threshold on at most ``most_texts`` texts, taken by a hash of their id; each gives 50 candidates at most."""
+    """Fit trees and threshold on at most ``most_texts`` texts, taken by a hash of their id; each gives 50 candidates at most.
+
+    Only texts with four digits in a row are taken, since others have few candidates.
+    """
     rows = "label int, part int, features array<double>"
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +206,9 @@ def redact(documents: DataFrame) -> DataFrame:
     """Documents with personal data in ``text`` replaced; other columns stay as they are."""
     judge = learn(documents)
     spans = personal_data(documents.sparkSession, judge, "text")
-    both = documents.select("*", spans.alias("_found"))
-    return both.withColumn("text", redacted("text", F.concat("_found.strict", "_found.added"))).drop("_found")
+    both = documents.select(F.struct("*").alias("row"), spans.alias("found"))
+    text = redacted("row.text", F.concat("found.strict", "found.added"))
+    return both.select(*(text.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in documents.columns))
 
 
 def written_out(spans: Column) -> Column:
