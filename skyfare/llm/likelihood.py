@@ -8,7 +8,7 @@ training word is best foretold by the others. A document's probability is that o
 words and one end mark.
 
 Texts are read once and turned into blocks of word numbers with a word list each. Only the
-word lists are joined with the corpus counts, and come back as one list per block, so a
+word lists are joined with the corpus counts, by 64-bit hashes, and come back as one list per block, so a
 document's words are never dealt out one by one. Nothing that grows with the corpus
 reaches the driver; the pieces, whose number is fixed, are broadcast.
 
@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,11 @@ from skyfare.llm.tables import written
 from skyfare.llm.tokenising import vocabulary_path
 from skyfare.llm.toxicity import held_out
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 10_000_000
 ROUNDS = 3
 PRIORS = tuple(10.0**k for k in range(1, 13))
-WORDS_AT_ONCE = 50_000
+#: Bytes of words scored together; memory grows with them, and many words are scored as fast as few.
+SCORED_BYTES = 200_000
 BLOCK = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, codes array<int>, words array<binary>, trained array<long>"
 
 
@@ -83,14 +85,18 @@ def blocks(documents: DataFrame) -> DataFrame:
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[bytes], np.ndarray]]:
-    """Batches put together until there are ``WORDS_AT_ONCE`` words, since many are scored as fast as few."""
+    """Batches put together and cut into parts of about ``SCORED_BYTES``; a longer word comes in the last place of its part."""
     held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
-        held += [batch] if batch else []
-        if held and (batch is None or sum(map(len, held)) >= WORDS_AT_ONCE):
-            part = pa.Table.from_batches(held).combine_chunks()
-            yield part, part.column("word").to_pylist(), part.column("n").to_numpy()
-            held = []
+        start = 0
+        for some in slices(batch.column("word"), SCORED_BYTES) if batch else [None]:
+            if some:
+                held.append(batch.slice(start, len(some)))
+                start += len(some)
+            if held and (some is None or sum(pc.sum(pc.binary_length(part.column("word"))).as_py() for part in held) >= SCORED_BYTES):
+                part = pa.Table.from_batches(held).combine_chunks()
+                yield part, part.column("word").to_pylist(), part.column("n").to_numpy()
+                held = []
 
 
 def fit_pieces(counts: DataFrame, lattice: Lattice) -> Lattice:
@@ -145,7 +151,8 @@ def document_scores(documents: DataFrame, pieces: list[bytes]) -> DataFrame:
     counts = written(listed.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     words = written(spelled(counts, fit_pieces(counts, Lattice(pieces))), "word-scores")
     totals = totals_of(words, ends)
-    returned = listed.select("block", "code", "word").join(words, "word").groupBy("block").agg(F.collect_list(F.struct("code", "n", "lattice")).alias("known"))
+    by_hash = words.select(F.xxhash64("word").alias("hash"), "n", "lattice")
+    returned = listed.select("block", "code", F.xxhash64("word").alias("hash")).join(by_hash, "hash").groupBy("block").agg(F.collect_list(F.struct("code", "n", "lattice")).alias("known"))
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

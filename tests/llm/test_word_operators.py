@@ -83,8 +83,8 @@ def test_contamination_matches_brute_force(spark):
     windows = collections.defaultdict(set)
     for item, text in items:
         words = (text or "").lower().replace(".", "").split()
-        for i in range(max(1, len(words) - 9) if words and item else 0):
-            windows[tuple(words[i : i + 10])].add(str(item))
+        for i in range(max(1, len(words) - 9) if words else 0):
+            windows[tuple(words[i : i + 10])] |= {str(item)} if item else set()
     for doc_id, text in enumerate(texts[:300]):
         words, hit, ids = text.split(), set(), set()
         for window, names in windows.items():
@@ -133,6 +133,19 @@ def test_likelihood_counts_and_base(spark):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_many_long_words_are_scored_in_parts(spark):
+    """Invented words of 500 letters, and one of more bytes than are scored together."""
+    random.seed(6)
+    texts = [" ".join("".join(random.choices("ab", k=500)) for _ in range(60)) for _ in range(20)] + ["b" * (likelihood.SCORED_BYTES + 9)]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id = 0 AS held_out")
+    scores = {r.doc_id: r.score for r in likelihood.document_scores(docs, [b" ", b"a", b"b", b"ab"]).collect()}
+    assert len(scores) == 21 and all(math.isfinite(s) and s < 0 for s in scores.values())
+    words = [w.encode() for t in texts for w in t.split()]
+    table = spark.createDataFrame([(w, 1) for w in words], "word binary, n long").toArrow()
+    parts = [part for _, part, _ in likelihood._in_parts(iter(table.to_batches()))]
+    assert sum(parts, []) == words and max(len(part) for part in parts) < 2000
+
+
 def test_lattice_sums_over_all_segmentations():
     from skyfare.llm.lattice import Lattice
     lattice = Lattice([b" a", b"b", b"ab", b" ab", b"bb", b" understanding", b"standing"])
