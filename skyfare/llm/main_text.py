@@ -16,9 +16,10 @@ neighbours.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,28 +33,68 @@ SITE = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)"
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
-    """Positions in ``page`` of a longest common subsequence with ``other``."""
+    """Positions in ``page`` of a longest common subsequence with ``other``.
+
+    Equal beginnings and ends are matched at once. For the rest, bit i of a row says whether
+    the line i of ``page`` leaves the subsequence's length as it is; one addition of long
+    integers gives the next row. Only every ``step``-th row is kept, and the rows between are
+    made again on the way back, so memory stays far below one bit for each pair of lines.
+    """
     common = set(page) & set(other)
-    a, b = [i for i, x in enumerate(page) if x in common], [x for x in other if x in common]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if page[a[i]] == b[j] else max(best[i + 1][j], best[i][j + 1])
-    found, i, j = set(), 0, 0
-    while i < len(a) and j < len(b):
-        if page[a[i]] == b[j]:
-            found.add(a[i])
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            i += 1
-        else:
-            j += 1
+    at, b = [i for i, x in enumerate(page) if x in common], [x for x in other if x in common]
+    first, last = 0, 0
+    while first < min(len(at), len(b)) and page[at[first]] == b[first]:
+        first += 1
+    while last < min(len(at), len(b)) - first and page[at[-1 - last]] == b[-1 - last]:
+        last += 1
+    found = {*at[:first], *at[len(at) - last :]}
+    at, b = at[first : len(at) - last], b[first : len(b) - last]
+    if not at or not b:
+        return found
+
+    places: dict[str, list[int]] = {}
+    for i, position in enumerate(at):
+        places.setdefault(page[position], []).append(i)
+    every, width, often = (1 << len(at)) - 1, len(at) // 8 + 1, {}
+
+    def places_of(line: str) -> int:
+        if line in often:
+            return often[line]
+        bits = bytearray(width)
+        for i in places.get(line, ()):
+            bits[i >> 3] |= 1 << (i & 7)
+        mask = int.from_bytes(bits, "little")
+        if len(places.get(line, ())) > 64:
+            often[line] = mask
+        return mask
+
+    def rows(row: int, lines: list[str]) -> Iterator[int]:
+        for line in lines:
+            same = row & places_of(line)
+            row = (row + same | row - same) & every
+            yield row
+
+    step = math.isqrt(len(b)) + 1
+    kept = [every, *islice(rows(every, b), step - 1, None, step)]
+    i = len(at) - 1
+    for start in range((len(b) - 1) // step * step, -1, -step):
+        block = [r.to_bytes(width, "little") for r in (kept[start // step], *rows(kept[start // step], b[start : start + step]))]
+        j = len(block) - 1
+        while i >= 0 and j > 0:
+            if block[j][i >> 3] >> (i & 7) & 1:
+                i -= 1
+            elif block[j - 1][i >> 3] >> (i & 7) & 1:
+                found.add(at[i])
+                i, j = i - 1, j - 1
+            else:
+                j -= 1
     return found
 
 
 def main_text(lines: list[Line], neighbour: list[Line]) -> str:
     """The lines of a page that are its own or marked as the article, without marked furniture."""
-    shared = shared_lines([x.text for x in lines], [x.text for x in neighbour])
+    undecided = any(x.part == Part.OTHER for x in lines)
+    shared = shared_lines([x.text for x in lines], [x.text for x in neighbour]) if undecided else set()
     own = [x for i, x in enumerate(lines) if x.part != Part.FURNITURE and (x.part == Part.MAIN or i not in shared)]
     return "\n".join(x.text for x in own or [x for x in lines if x.part != Part.FURNITURE])
 

@@ -1,29 +1,48 @@
-"""Text lines of an HTML page, each with the part of the page it stands in."""
+"""Text lines of an HTML page, each with the part of the page it stands in.
+
+Menus, forms, footers and the like are known by their element's name, or by a class, id or
+role that is a whole name for such a part: ``site-footer`` is one, ``share-price`` isn't.
+Reader comments stay comments whatever elements they are written in. Another marked part
+that holds most of the page's text, and every article there is, is the page's layout, not
+something beside the text, and counts as unmarked. Reading takes time linear in the page,
+also with unclosed tags.
+"""
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from enum import IntEnum
 from typing import NamedTuple
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<![^>]*>|<\?[^>]*>"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
-    re.S | re.I,
-)
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<![^<>]*>|<\?[^<>]*>"
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+#: Elements whose content isn't text of the page.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "textarea", "iframe", "svg", "title")}
 MAIN = frozenset(("article", "main"))
 FURNITURE = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"))
-BLOCKS = MAIN | FURNITURE | frozenset((
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+BLOCKS = MAIN | FURNITURE | HEADINGS | frozenset((
     "address", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
-    "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
-    "th", "thead", "title", "tr", "ul"))
-#: Words in a class, id or role that mark parts beside the text.
-BESIDE = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?"""
-    r"""|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|sponsor\w*|subscribe)(?![a-z])""", re.I)
+    "head", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"))
 VOID = frozenset(("br", "hr", "img", "input", "link", "meta", "source", "wbr", "area", "base", "col", "embed", "track"))
+#: Elements that end where the next of their kind begins.
+UNCLOSED = frozenset(("p", "li", "dt", "dd", "tr", "td", "th"))
+
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+COMMENTS = frozenset(("comment", "comments", "discussion", "replies", "respond"))
+#: Words that name parts beside the text.
+BESIDE = frozenset((
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "complementary",
+    "contentinfo", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
+    "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "sponsor", "sponsored", "subscribe"))
+#: Words that may stand beside those in one name without changing what it names.
+PLAIN = frozenset((
+    "area", "articles", "bar", "block", "bottom", "box", "buttons", "consent", "container", "form", "global", "inner", "item", "left",
+    "links", "list", "main", "page", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "social", "thread",
+    "top", "unit", "widget", "wrap", "wrapper"))
 
 
 class Part(IntEnum):
@@ -35,46 +54,118 @@ class Line(NamedTuple):
     part: Part
 
 
+class Section:
+    """The page, or an element that is marked as its article or as something beside it."""
+
+    #: ``name`` is empty for what may also be the page's layout.
+    def __init__(self, outer: Section | None, name: str, comments: bool = False):
+        self.outer, self.name, self.comments = outer, name, comments
+        self.size, self.articles, self.part = 0, 0, Part.OTHER
+
+
+def marks(name: str, attributes: str) -> str:
+    """``comments``, ``beside`` or nothing, by the class, id and role of an element."""
+    found = ""
+    for kind, *values in NAMES.findall(attributes) if "=" in attributes else ():
+        if name in HEADINGS and kind.lower() == "id":  # made from the heading's words
+            continue
+        for each in "".join(values).lower().split():
+            words = set(re.split(r"[-_]+", each))
+            if words & COMMENTS and words <= COMMENTS | PLAIN:
+                return "comments"
+            if words & BESIDE and words <= BESIDE | PLAIN:
+                found = "beside"
+    return found
+
+
+def _section(outer: Section, name: str, attributes: str) -> Section | None:
+    """The section that an element opens, if it opens one."""
+    mark = "" if name in ("html", "body") else marks(name, attributes)
+    if mark:
+        return Section(outer, "" if name in BLOCKS else name, mark == "comments")
+    if name in MAIN:
+        return Section(outer, name)
+    if name in FURNITURE and not (name == "header" and outer.name == "article"):  # that one holds the article's title
+        return Section(outer, "" if name == "form" else name)
+    return None
+
+
+def _decide(sections: list[Section]) -> None:
+    """Set every section's part of the page; outer sections come first."""
+    page = sections[0]
+    for section in reversed(sections[1:]):
+        if not section.comments:
+            section.outer.size += section.size
+            section.outer.articles += section.articles + (section.name in MAIN)
+    for section in sections[1:]:
+        layout = 2 * section.size > page.size and section.articles == section.outer.articles and (section.articles or not section.name)
+        if section.outer.part == Part.FURNITURE or section.comments:
+            section.part = Part.FURNITURE
+        elif section.name in MAIN:
+            section.part = Part.MAIN
+        else:
+            section.part = section.outer.part if layout else Part.FURNITURE
+
+
 def lines_of(page: str) -> list[Line]:
-    """Every block of text in page order, references decoded and white space made single."""
-    found: list[Line] = []
-    pending: list[str] = []
-    skipped, depth, main, at = "", 0, 0, 0
-
-    def end_block() -> None:
-        text = " ".join(html.unescape("".join(pending)).split())
-        pending.clear()
+    """Every block of text in page order, references decoded and white space made single.
+
+    What a block holds of marked inline elements follows it as a line of its own.
+    """
+    sections = [Section(None, "page")]
+    blocks: list[list[tuple[Section, str]]] = [[]]
+    opened: list[tuple[str, Section]] = [("", sections[0])]
+    count: Counter[str] = Counter()
+    marked_inline: set[str] = set()
+    at = 0
+
+    def add(text: str) -> None:
         if text:
-            found.append(Line(text, Part.FURNITURE if skipped else Part.MAIN if main else Part.OTHER))
-
-    for token in TOKEN.finditer(page):
-        if token.start() > at:
-            pending.append(page[at : token.start()])
-        at = token.end()
-        name = (token[3] or "").lower()
-        if name == "br":
-            pending.append(" ")
-        if name not in BLOCKS:
-            if not name or name in VOID or token[2] or not BESIDE.search(token[4]):
-                if skipped and name == skipped:
-                    depth += -1 if token[2] else 1
-                    if not depth:
-                        end_block()
-                        skipped = ""
-                continue
-        end_block()
-        if token[2]:
-            if name in MAIN:
-                main, skipped = max(0, main - 1), ""
-            elif name == skipped:
-                depth -= 1
-                skipped = skipped if depth else ""
-        elif name in MAIN and not (skipped and main):
-            main, skipped = main + 1, ""
-        elif skipped:
-            depth += name == skipped
-        elif name not in VOID and name != "body" and name != "html" and (name in FURNITURE or BESIDE.search(token[4])):
-            skipped, depth = name, 1
-    pending.append(page[at:])
-    end_block()
+            blocks[-1].append((opened[-1][1], text))
+            opened[-1][1].size += len(text)
+
+    def close(name: str) -> None:
+        while count[name]:
+            last = opened.pop()[0]
+            count[last] -= 1
+            if last == name:
+                break
+
+    while token := TOKEN.search(page, at):
+        add(page[at : token.start()])
+        at, name = token.end(), (token[2] or "").lower()
+        if name in RAW and not token[1]:
+            if not (name == "svg" and token[3].endswith("/")):
+                end = RAW[name].search(page, at)
+                at = end.end() if end else len(page)
+        elif name == "br":
+            add(" ")
+        elif name:
+            block = name in BLOCKS
+            if block and blocks[-1]:
+                blocks.append([])
+            if token[1]:
+                close(name)
+            elif name not in VOID:
+                if block and opened[-1][0] == "p" or name in UNCLOSED and opened[-1][0] == name:
+                    close(opened[-1][0])
+                section = _section(opened[-1][1], name, token[3])
+                if section:
+                    sections.append(section)
+                    if not block:
+                        marked_inline.add(name)
+                if block or name in marked_inline:
+                    opened.append((name, section or opened[-1][1]))
+                    count[name] += 1
+    add(page[at:])
+    _decide(sections)
+
+    found = []
+    for block in blocks:
+        kept = [(section.part, text) for section, text in block if section.part != Part.FURNITURE]
+        beside = [text for section, text in block if section.part == Part.FURNITURE]
+        for part, texts in ((max((p for p, _ in kept), default=Part.OTHER), [t for _, t in kept]), (Part.FURNITURE, beside)):
+            text = " ".join(html.unescape("".join(texts)).split())
+            if text:
+                found.append(Line(text, part))
     return found
