@@ -1,11 +1,15 @@
 """Chat examples, personal data, toxicity, page text and derived records on small made-up rows."""
 
 import glob
-import gzip
 import hashlib
 import re
+import time
+import zlib
+from itertools import accumulate
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from skyfare.llm import chat, main_text, markup, personal_data, toxicity, warc
 
@@ -103,17 +107,64 @@ def test_shared_lines(a, b, shared):
     assert [a[i] for i in sorted(found)] == [a[i] for i in sorted(shared)]
 
 
-def test_derived_records_read_back(spark, tmp_dir):
-    # A made-up response, and an empty one.
-    rows = [("<urn:x:1>", "http://a.org", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\n", "<p>é one</p><p>two", 1), ("<urn:x:2>", None, None, None, None, 2)]
-    records = warc.derivatives(spark.createDataFrame(rows, "record_id string, target_uri string, date string, http_headers string, body string, type int"))
-    warc.write_warc(records, f"{tmp_dir}/warc")
-    data, found = b"".join(gzip.open(f).read() for f in glob.glob(f"{tmp_dir}/warc/*.gz")), []
-    while data:
-        header, _, rest = data.partition(b"\r\n\r\n")
-        size = int(re.search(rb"Content-Length: (\d+)", header)[1])
-        assert f"sha256:{hashlib.sha256(rest[:size]).hexdigest()}".encode() in header and rest[size : size + 4] == b"\r\n\r\n"
-        found.append((re.search(rb"Refers-To: (\S+)", header)[1].decode(), re.search(rb"Type: (\w+)", header)[1].decode(), rest[:size].decode()))
-        data = rest[size + 4 :]
-    assert len(found) == 4 and ("<urn:x:1>", "conversion", "é one\ntwo") in found
-    assert any(kind == "metadata" and "http-header: Server: s" in block for _, kind, block in found)
+@pytest.mark.parametrize("page, text", [
+    # Reader comments in article elements, inside a marked part and on their own.
+    ("<article><p>body</p></article><div id='comments'><article class='comment'>first!</article><article>second</article></div>", "body"),
+    ("<article><p>body</p><article class='comment'>first!</article></article>", "body"),
+    ("<div class='layout has-sidebar'><p>body</p></div>", "body"),
+    ("<div class='sidebar-wrapper'><article>the body of the page</article><p>beside</p></div><footer>f</footer>", "the body of the page\nbeside"),
+    ("<article><header><h1>Title</h1></header><p class='share-price'>up</p><h2 id='related'>Related</h2><p>a</article>", "Title\nup\nRelated\na"),
+    ("<article><p>one <span class='share'>Share <span>it</span></span>two</p></article>", "one two"),
+    ("<article>body</article><aside><article>a teaser</article></aside><div class='site-footer'>f</div>", "body"),
+    ("<head><title>t</title><body><p>no end tags<p>at all", "no end tags\nat all"),
+])
+def test_ordinary_web_markup(page, text):
+    assert main_text.main_text(markup.lines_of(page), []) == text
+
+
+def test_long_pages_take_linear_time():
+    lines = [f"line {i}" for i in range(20_000)]
+    started = time.monotonic()
+    assert len(main_text.shared_lines(lines, lines)) == 20_000
+    assert main_text.shared_lines(["own", *lines, "x"], ["other", *lines[::2], "y"]) == set(range(1, 20_001, 2))
+    for tag in ("<a ", "<a href='", "<script ", "<div>", "<b>", "</div>"):
+        markup.lines_of(tag * 100_000)
+    assert time.monotonic() - started < 30
+
+
+def longest(a: str, b: str) -> int:
+    """Length of a longest common subsequence, by the table of all pairs."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row = list(accumulate(range(1, len(b) + 1), lambda left, j: row[j - 1] + 1 if x == b[j - 1] else max(left, row[j]), initial=0))
+    return row[-1]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abc", max_size=30), st.text("abcd", max_size=30))
+def test_shared_lines_are_a_longest_common_subsequence(a, b):
+    shared = [a[i] for i in sorted(main_text.shared_lines(list(a), list(b)))]
+    rest = iter(b)
+    assert len(shared) == longest(a, b) and all(x in rest for x in shared)
+
+
+def test_derived_records_read_back_one_by_one(spark, tmp_dir):
+    # Made-up responses: a full one, an empty one and three without an id, two of them alike.
+    rows = [("<urn:x:1>", "http://a.org", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: s\r\n", "<p>é one</p><p>two", 1), ("<urn:x:2>", None, None, None, None, 2),
+            (None, "http://b.org", None, None, "b", 3), (None, "http://c.org", None, None, "b", 4), (None, "http://c.org", None, None, "b", 5)]
+    schema = "record_id string, target_uri string, date string, http_headers string, body string, type int"
+    warc.write_warc(warc.derivatives(spark.createDataFrame(rows, schema)), f"{tmp_dir}/warc")
+    found = []
+    for name in glob.glob(f"{tmp_dir}/warc/*.warc.gz"):
+        data = open(name, "rb").read()
+        while data:
+            member = zlib.decompressobj(31)
+            header, _, rest = member.decompress(data).partition(b"\r\n\r\n")
+            data, size = member.unused_data, int(re.search(rb"Content-Length: (\d+)", header)[1])
+            assert member.eof and rest[size:] == b"\r\n\r\n" and re.search(rb"WARC-Date: \d{4}-\d\d-\d\dT", header)
+            assert f"sha256:{hashlib.sha256(rest[:size]).hexdigest()}".encode() in header
+            source = re.search(rb"Refers-To: (\S+)", header)
+            found.append((source and source[1].decode(), re.search(rb"Type: (\w+)", header)[1].decode(), rest[:size].decode(), re.search(rb"Record-ID: (\S+)", header)[1]))
+    assert len(found) == 10 and len({x[3] for x in found}) == 8
+    assert ("<urn:x:1>", "conversion", "é one\ntwo") in [x[:3] for x in found]
+    assert any(kind == "metadata" and "http-header: Server: s" in block for _, kind, block, _ in found)
