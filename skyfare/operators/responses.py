@@ -28,6 +28,8 @@ FACT_COLUMNS = [
     "date_of_api_pull_key", "deep_link", "requested_origin", "requested_destination", "week",
 ]
 
+TIED_BUCKETS = 1 << 20
+
 REJECT_COLUMNS = REQUEST_KEY + ["status", "error", "body", "landed_at"]
 
 
@@ -196,9 +198,54 @@ def reject_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") != "ok").select(*REJECT_COLUMNS)
 
 
+def current_outcomes(landed: DataFrame, loaded_at, rejects: bool = True) -> DataFrame:
+    """Per request key, what the current row gives: its status and a fact or a reject.
+
+    Bodies are read where they lie and only what comes out of them is shuffled, with the
+    bodies of rejected rows if ``rejects`` is set. Which of several rows of one landing time
+    is current depends on their whole text, though. Keys where such rows differ are rare; they
+    are told by digests and worked out apart, with their bodies. Both ways split the keys by
+    one of ``TIED_BUCKETS`` hash buckets, so the broadcast table of buckets stays small.
+    """
+    facts = fact_expressions(loaded_at)
+    accepted = F.col("status") == "ok"
+
+    def outcomes(classified: DataFrame) -> DataFrame:
+        fact = F.when(accepted, F.struct(*[facts[name].alias(name) for name in FACT_COLUMNS])).alias("fact")
+        kept = [F.when(~accepted, F.col(c)).alias(c) for c in ("error", "body") if rejects]
+        return classified.select(*REQUEST_KEY, F.struct("landed_at", "status", fact, *kept).alias("outcome"))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*REQUEST_KEY).agg(F.max("outcome").alias("outcome"))
+
+    tied = F.broadcast(_tied_buckets(landed))
+    is_tied = _key_bucket() == F.col("tied")
+    settled = latest(outcomes(classify_responses(landed.join(tied, is_tied, "left_anti"))))
+    others = outcomes(classify_responses(current_responses(landed.join(tied, is_tied, "left_semi"))))
+    return settled.unionByName(others).select(*REQUEST_KEY, "outcome.*")
+
+
+def _key_bucket():
+    return F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(TIED_BUCKETS)).cast("int")
+
+
+def _tied_buckets(landed: DataFrame) -> DataFrame:
+    """Hash buckets of the keys whose latest landing time has rows that differ."""
+    texts = ["body", "url", "error"]
+    digest = F.xxhash64(*texts, *[F.col(c).isNull() for c in texts])
+    ends = landed.select(*REQUEST_KEY, "landed_at", digest.alias("digest")).groupBy(*REQUEST_KEY).agg(
+        F.max(F.struct("landed_at", "digest")).alias("high"), F.max(F.struct("landed_at", F.bitwise_not("digest").alias("digest"))).alias("low"))
+    return ends.where(F.col("high.digest") != F.bitwise_not("low.digest")).select(_key_bucket().alias("tied")).distinct()
+
+
+def accepted_facts(outcomes: DataFrame) -> DataFrame:
+    """The fare facts among :func:`current_outcomes`."""
+    return outcomes.where("status = 'ok'").select("fact.*")
+
+
 def load_facts(landed: DataFrame, loaded_at) -> DataFrame:
     """Fare facts from the current landed row of every request key."""
-    return extract_quotes(classify_responses(current_responses(landed)), loaded_at)
+    return accepted_facts(current_outcomes(landed, loaded_at, rejects=False))
 
 
 def load_rejects(landed: DataFrame) -> DataFrame:

@@ -137,3 +137,22 @@ def test_link_with_quote_and_escaped_city_survive(spark):
     body = doc([offer(deep_link="https://www.fares.example.test/b?city=L'Aquila", cityTo="Terraøst")])
     facts = responses.load_facts(spark.createDataFrame([row(body, "Q03")], LANDING), T0).collect()
     assert facts[0]["deep_link"] == "https://www.fares.example.test/b?city=L'Aquila"
+
+
+def test_loading_shuffles_no_accepted_bodies(spark, tmp_dir):
+    # Two answers that landed at one time, of which the greater text counts, and a later one.
+    rows = [row(None, "A"), row(json.dumps({"data": []}), "A"), row("x", "B"), row("x", "B"), row(None, "C")]
+    landed = spark.createDataFrame(rows, LANDING)
+    rejects = responses.reject_rows(responses.current_outcomes(landed, T0))
+    assert sorted(map(str, rejects.collect())) == sorted(map(str, responses.load_rejects(landed).collect()))
+    assert rejects.count() == 3
+
+    landed.where("destination_airport = 'C'").write.parquet(f"{tmp_dir}/landed")
+    stored = spark.read.parquet(f"{tmp_dir}/landed")
+
+    def gathers_bodies(df):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        return any("partial_max" in line and "body, body#" in line for line in plan.splitlines())
+
+    assert gathers_bodies(responses.current_responses(stored)) and not gathers_bodies(responses.load_facts(stored, T0))
