@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyfare.operators import (deals, facts, fare_reports, monitoring,
                                planning, responses, serving)
+from skyfare.session import materialize
 from skyfare.tables import read_table
 
 LOADED_AT = dt.datetime(2026, 12, 1, 0, 0, 0)
@@ -181,7 +182,7 @@ def subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_deals(spark: SparkSession, folder: str, as_of=RUN_DATE) -> DataFrame:
     """One row per payload entry; same-day links as the legacy serving query."""
-    entries = serving.number_entries(_linked(spark, folder, as_of))
+    entries = serving.number_entries(materialize(_linked(spark, folder, as_of)))
     return serving.serve(subscribers(spark, folder), entries, as_of)
 
 
@@ -205,7 +206,7 @@ def serve_deals_requested_home(spark: SparkSession, folder: str, as_of=RUN_DATE)
 def build_deal_outbox(spark: SparkSession, folder: str, as_of=RUN_DATE,
                       subject: str = "Weekend deals") -> DataFrame:
     """One notification row per subscriber with an e-mail."""
-    entries = serving.number_entries(_linked(spark, folder, as_of))
+    entries = serving.number_entries(materialize(_linked(spark, folder, as_of)))
     return serving.build_outbox(subscribers(spark, folder), entries, subject)
 
 

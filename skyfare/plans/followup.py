@@ -59,7 +59,7 @@ def export_deal_documents(spark: SparkSession, folder: str, as_of: dt.date = far
     """Write each subscriber's column-oriented document under ``deals/<dd-MM-yyyy>``, one a line."""
     day = as_of.strftime("%d-%m-%Y")
     path = f"{target or scratch_path(spark, 'documents')}/deals/{day}"
-    entries = materialize(serving.number_entries(fares.attach_deal_links(spark, folder, as_of)))
+    entries = materialize(serving.number_entries(materialize(fares.attach_deal_links(spark, folder, as_of))))
     documents = serving.deal_documents(fares.subscribers(spark, folder), entries, as_of)
     documents.write.mode("overwrite").json(path)
     return spark.read.schema(documents.schema).json(path)
