@@ -8,7 +8,9 @@ similar documents share one of them, since both choose by the same order. Where
 small that H is 1, the budget goes to one segment with its one-deletion neighbourhood
 instead: as many keys as the set has shingles, but each as telling as the whole set.
 Sizes are split into bands with a ratio of 1/t, and each document is indexed in its own and
-the next band.
+the next band. A band's index only has to find pairs whose smaller set lies in the band below,
+since two sets of one band also meet in the next band's index; so H follows from the largest
+partner that a set can have there.
 
 Documents that share a key are compared exactly. So that a large group of copies doesn't
 make all its pairs, equal sets are one class; each key first links its classes to the one
@@ -95,17 +97,22 @@ def keys(shingles: np.ndarray, rule: Similarity) -> np.ndarray:
     if not len(shingles):
         return np.zeros(0, np.uint64)
     starts = band_starts(rule.percent)
-    own = int(np.searchsorted(starts, len(shingles), "right")) - 1
+    size = len(shingles)
+    own = int(np.searchsorted(starts, size, "right")) - 1
     found = []
     for band in (own, own + 1):
-        differing = rule.most_differing(2 * (int(starts[band + 1]) - 1))
+        below, largest = int(starts[band]) - 1, int(starts[band + 1]) - 1
+        if not below:
+            continue
+        differing = rule.most_differing(below + largest)
         name = np.uint64(band * int(ODD[2]) & 0xFFFFFFFFFFFFFFFF)
         if differing <= 1:
             whole = shingles.sum(dtype=np.uint64)
             found.append(mixed(np.append(whole, whole - shingles if differing else []).astype(np.uint64) + name))
             continue
-        needed = differing + 1
-        segments = needed + needed // 4 + 2
+        partner = below if band == own else min(100 * size // rule.percent, largest)
+        needed = rule.most_differing(size + partner) + 1
+        segments = (differing + 1) * 5 // 4 + 2
         at = (shingles % np.uint64(segments)).astype(np.int64)
         sizes = np.bincount(at, minlength=segments)
         low = np.bincount(at, (shingles & np.uint64(0xFFFFFFFF)).astype(np.float64), segments).astype(np.uint64)

@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -112,6 +113,21 @@ def test_near_duplicate_groups_match_brute_force(spark, rule):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("rule", [near_duplicates.Similarity(), near_duplicates.Similarity(4, 85)])
+def test_similar_sets_share_a_key(rule):
+    rng = np.random.default_rng(7)
+    similar = 0
+    for _ in range(3000):
+        a = np.unique(rng.integers(0, 1 << 63, rng.integers(1, rng.choice([12, 60, 600]))).astype(np.uint64))
+        dropped, added = rng.integers(0, len(a) // 4 + 1, 2)
+        b = np.unique(np.append(rng.permutation(a)[dropped:], rng.integers(0, 1 << 63, added).astype(np.uint64)))
+        shared = len(np.intersect1d(a, b))
+        if 100 * shared >= rule.percent * (len(a) + len(b) - shared):
+            similar += 1
+            assert len(np.intersect1d(near_duplicates.keys(a, rule), near_duplicates.keys(b, rule)))
+    assert similar > 500
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     assert {r.component for r in components.components(edges).collect()} == {0}
