@@ -184,7 +184,6 @@ def test_empty_tables(spark):
 
 
 def test_expected_uses_spell_every_letter_once():
-    import numpy as np
 
     from skyfare.llm.lattice import Lattice
     lattice = Lattice([b" a", b"b", b"ab", b" ab", b"bb"])
