@@ -1,11 +1,12 @@
-"""Alerts for subscribers who set their own threshold, and how well past deals held."""
+"""Alerts for subscribers who set their own threshold, weekly newsletters, and how well past deals held."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfare.functions.dates import as_date
+from skyfare.functions.dates import as_date, weekend_friday
+from skyfare.functions.money import deal_value
 from skyfare.operators.deals import PULL, ROUTE, history_from_partials
 
 ALERT_COLUMNS = ["subscriber_id", "email", "deal_date", *ROUTE, "quote_price", "average_price", "deal_value", "deep_link"]
@@ -47,3 +48,30 @@ def backtest(partials: DataFrame, first_day, last_day, days: int = 28) -> DataFr
     return followed.groupBy("deal_value").agg(
         F.count(F.lit(1)).alias("n_deals"), F.count_if("followed").alias("n_followed"), F.count_if("beaten").alias("n_beaten"),
         F.avg(F.when(F.col("followed"), F.col("price"))).alias("avg_deal_price"), F.avg("later_price").alias("avg_later_price"))
+
+
+def weekend_offers(facts: DataFrame, scored: DataFrame, as_of, days: int = 7, k: int = 3) -> DataFrame:
+    """Per requested home and coming weekend, the ``k`` fares furthest below their route's usual price.
+
+    Only fares pulled in the ``days`` before ``as_of`` count, for weekends after it; a trip's
+    fare is the one pulled last. ``scored`` holds the routes' mean prices on that day.
+    """
+    day = as_date(as_of)
+    trip = ["requested_origin", "requested_destination", "friday"]
+    recent = facts.where((F.col(PULL) >= F.date_sub(day, days)) & (F.col(PULL) < day)).withColumn("friday", weekend_friday(F.col(PULL), F.col("week")))
+    latest = recent.where(F.col("friday") > day).groupBy(*trip).agg(F.max(F.struct(PULL, *ROUTE, "quote_price", "deep_link")).alias("offer"))
+    usual = scored.select(*ROUTE, F.col("average_price").alias("usual_price"))
+    priced = latest.select(*trip, "offer.*").join(usual, ROUTE).withColumn("saving", deal_value(F.col("usual_price"), F.col("quote_price")))
+    best = Window.partitionBy("requested_origin", "friday").orderBy(F.col("saving").desc_nulls_last(), "requested_destination")
+    return priced.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "requested_origin", "friday", "rank", "requested_destination", *ROUTE, "quote_price", "usual_price", "saving", "deep_link")
+
+
+def newsletters(offers: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """One document per subscriber whose home has :func:`weekend_offers`, with the offers in order.
+
+    A home has few offers, so they are gathered once per home, not per subscriber.
+    """
+    columns = [c for c in offers.columns if c != "requested_origin"]
+    by_home = offers.groupBy(F.col("requested_origin").alias("home_airport_id")).agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("offers"))
+    return subscribers.join(by_home, "home_airport_id").select("subscriber_id", "email", "offers")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfare import sinks
 from skyfare.functions.dates import DATE_STYLES
@@ -63,3 +64,12 @@ def export_deal_documents(spark: SparkSession, folder: str, as_of: dt.date = far
     documents = serving.deal_documents(fares.subscribers(spark, folder), entries, as_of)
     documents.write.mode("overwrite").json(path)
     return spark.read.schema(documents.schema).json(path)
+
+
+def weekend_newsletter(spark: SparkSession, folder: str, as_of: dt.date = fares.RUN_DATE, target: str | None = None) -> DataFrame:
+    """Write each subscriber's newsletter, one JSON document a line; returns the offers in them."""
+    target = f"{target or scratch_path(spark, 'newsletters')}/{as_of:%Y-%m-%d}"
+    offers = alerts.weekend_offers(fares.loaded_facts(spark, folder), deals.score_routes(fares.history(spark, folder), as_of), as_of)
+    documents = alerts.newsletters(offers, fares.dedupe_subscribers(spark, folder))
+    documents.write.mode("overwrite").json(target)
+    return spark.read.schema(documents.schema).json(target).select("subscriber_id", "email", F.inline("offers"))

@@ -1,6 +1,6 @@
 """DuckDB statements stating what the follow-up jobs return, as test oracles over the raw tables."""
 
-from skyfare.plans.fares_sql import HISTORY_PREFIX, LOADED_PREFIX, deals_sql
+from skyfare.plans.fares_sql import DEDUPE_SUBSCRIBERS, HISTORY_PREFIX, LOADED_PREFIX, deals_sql
 
 FETCH_RETRY_REPORT = """
 WITH calls AS (SELECT DISTINCT * FROM fetch_attempts),
@@ -73,10 +73,29 @@ SELECT home_airport, lower(string_agg(destination, ' ' ORDER BY destination) FIL
 FROM routes LEFT JOIN rejected ON destination = code
 GROUP BY home_airport HAVING COUNT_IF(code IS NULL) > 0"""
 
+WEEKEND_NEWSLETTER = HISTORY_PREFIX + "," + deals_sql("history", "2026-10-01") + f""",
+subscribers AS ({DEDUPE_SUBSCRIBERS}),
+trips AS (
+  SELECT *, date_of_api_pull_key + CAST((11 - isodow(date_of_api_pull_key)) % 7 + 1 + 7 * (week - 1) AS INTEGER) AS friday
+  FROM loaded WHERE date_of_api_pull_key BETWEEN DATE '2026-09-24' AND DATE '2026-09-30'),
+offers AS (
+  SELECT * FROM trips WHERE friday > DATE '2026-10-01'
+  QUALIFY row_number() OVER (PARTITION BY requested_origin, requested_destination, friday ORDER BY date_of_api_pull_key DESC) = 1),
+priced AS (
+  SELECT t.*, average_price AS usual_price, CAST(average_price * 100 AS BIGINT) AS a, CAST(average_price * 100 AS BIGINT) - CAST(t.quote_price * 100 AS BIGINT) AS less
+  FROM offers t JOIN deals USING (origin_airport_cd, destination_airport_cd)),
+saved AS (
+  SELECT *, CASE WHEN a <> 0 THEN CAST(CAST(sign(less) * ((200 * abs(less) + a) // (2 * a)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) END AS saving FROM priced),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY requested_origin, friday ORDER BY saving DESC NULLS LAST, requested_destination) AS rank FROM saved)
+SELECT subscriber_id, email, friday, rank, requested_destination, origin_airport_cd, destination_airport_cd, quote_price, usual_price, saving, deep_link
+FROM subscribers JOIN ranked ON requested_origin = home_airport_id WHERE rank <= 3"""
+
 ORACLES = {
     "fetch_retry_report": FETCH_RETRY_REPORT,
     "weekend_price_drops": WEEKEND_PRICE_DROPS,
     "deal_alerts_by_threshold": DEAL_ALERTS_BY_THRESHOLD,
     "load_flight_legs": LOAD_FLIGHT_LEGS,
+    "weekend_newsletter": WEEKEND_NEWSLETTER,
     "clean_route_seed": CLEAN_ROUTE_SEED,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfare import sinks
-from skyfare.operators import fare_summaries, fetch_log, reloads, responses
+from skyfare.operators import fare_summaries, fetch_log, reloads, responses, restatements
 from skyfare.operators.deals import PULL
 from skyfare.plans import fares
 from skyfare.session import scratch_path
@@ -37,6 +37,13 @@ def fact_load_changes(spark: SparkSession, folder: str, loaded_at=fares.LOADED_A
     return reloads.load_changes(fares.landed(spark, folder), loaded_at)
 
 
+def deal_restatements(spark: SparkSession, folder: str, first_day=fares.SPAN_START, last_day=fares.SPAN_END) -> DataFrame:
+    """Deals that daily runs scored otherwise than late and repeated answers have shown since."""
+    versions = restatements.fact_versions(fares.landed(spark, folder), read_table(spark, folder, "quote_fact"), fares.LOADED_AT)
+    then = restatements.deals_as_seen(versions, first_day, last_day)
+    return restatements.restated(then, fares.deal_history_backfill(spark, folder, first_day, last_day))
+
+
 def fare_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Fares by origin, destination and month of travel, with all subtotals."""
     return fare_summaries.fare_cube(fares.history(spark, folder))

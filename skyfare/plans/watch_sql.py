@@ -1,6 +1,6 @@
 """DuckDB statements stating what the jobs in :mod:`skyfare.plans.watch` return, as test oracles over the raw tables."""
 
-from skyfare.plans.fares_sql import LOADED_PREFIX, classified_cte
+from skyfare.plans.fares_sql import HISTORY_PREFIX, LOADED_PREFIX, backfill_sql, classified_cte
 
 CALL_COLUMNS = "c.pull_date, c.home_airport, c.destination_airport, c.week, c.attempt, c.started_at, c.latency_ms, c.error"
 
@@ -101,7 +101,45 @@ placed AS (SELECT *, CASE WHEN days >= 0 THEN least(days // 7, 4) END AS lead FR
 SELECT origin_airport_cd, destination_airport_cd, COUNT(*) AS n_quotes, {", ".join(map(_median, range(5)))}
 FROM placed GROUP BY 1, 2"""
 
+def _scored(source: str) -> str:
+    """Price, mean and score of every row of ``source``, which has cents ``avg_c`` and ``p_c``."""
+    return f"""
+  SELECT deal_date, o, dd, quote_price AS price, CAST(CAST(avg_c AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS average,
+         CASE WHEN avg_c <> 0 THEN CAST(CAST(sign(avg_c - p_c) * ((200 * abs(avg_c - p_c) + avg_c) // (2 * avg_c)) AS DECIMAL(18,0)) * 0.01
+              AS DECIMAL(12,2)) END AS value
+  FROM {source}"""
+
+
+# What each run day could see, worked out afresh for every day.
+DEAL_RESTATEMENTS = HISTORY_PREFIX + "," + backfill_sql("2026-06-01", "2026-10-28") + "," + classified_cte("quote_responses", "answers") + f""",
+aged AS (
+  SELECT pull_date, home_airport, destination_airport, week, landed_at, status, offer_price AS quote_price,
+         json_extract_string(offer, '$.flyFrom') AS o, json_extract_string(offer, '$.flyTo') AS dd,
+         sha256(to_json([strftime(pull_date, '%Y-%m-%d'), home_airport, destination_airport, CAST(week AS VARCHAR)])) AS quote_id,
+         row_number() OVER (ORDER BY landed_at, body NULLS FIRST, url NULLS FIRST, error NULLS FIRST) AS age
+  FROM answers),
+known AS (
+  SELECT deal_date, o, dd, quote_price, quote_id, pull_date AS pull FROM (
+    SELECT d.deal_date, a.*, row_number() OVER (PARTITION BY d.deal_date, pull_date, home_airport, destination_airport, week ORDER BY age DESC) AS rn
+    FROM days d JOIN aged a ON a.landed_at < d.deal_date AND a.pull_date < d.deal_date)
+  WHERE rn = 1 AND status = 'ok'
+  UNION ALL
+  SELECT d.deal_date, origin_airport_cd, destination_airport_cd, quote_price, CAST(quote_id AS VARCHAR), date_of_api_pull_key
+  FROM days d JOIN quote_fact q ON q.quote_datetime < d.deal_date AND q.date_of_api_pull_key < d.deal_date),
+known_deals AS (
+  SELECT *, CAST(quote_price * 100 AS BIGINT) AS p_c FROM (
+    SELECT deal_date, o, dd, first(quote_price ORDER BY pull DESC, quote_price, quote_id) AS quote_price,
+           (2 * SUM(CAST(quote_price * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*)) AS avg_c
+    FROM known GROUP BY deal_date, o, dd)),
+before AS ({_scored("known_deals")}),
+today AS ({_scored("bf")})
+SELECT coalesce(b.deal_date, t.deal_date) AS deal_date, coalesce(b.o, t.o) AS origin_airport_cd, coalesce(b.dd, t.dd) AS destination_airport_cd,
+       b.price AS then_price, b.average AS then_average, b.value AS then_value, t.price AS now_price, t.average AS now_average, t.value AS now_value
+FROM before b FULL JOIN today t ON b.deal_date = t.deal_date AND b.o = t.o AND b.dd = t.dd
+WHERE b.price IS DISTINCT FROM t.price OR b.average IS DISTINCT FROM t.average OR b.value IS DISTINCT FROM t.value"""
+
 ORACLES = {
+    "deal_restatements": DEAL_RESTATEMENTS,
     "cheapest_fare_with_bag": CHEAPEST_FARE_WITH_BAG,
     "fare_known_at_fetch": FARE_KNOWN_AT_FETCH,
     "concurrent_fetches": CONCURRENT_FETCHES,
