@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfare.functions.dates import as_date, weekend_friday
@@ -19,13 +19,20 @@ def deal_alerts(scored: DataFrame, rules: DataFrame, subscribers: DataFrame) ->
     match nothing. A null score or threshold raises no alert, a null ``max_price`` is no
     limit. Rules without a subscriber are ignored. Watch lists are unfolded before the
     join, so a busy airport is an ordinary equi-join key that adaptive execution can split.
+    Repeated rules are merged before it too: a deal of ``scored``, which has one row per
+    route, then meets each watcher once, and the alerts, which are many more than the
+    rules, need no sorting out.
     """
     watching = rules.join(subscribers.select("subscriber_id", "email", "home_airport_id"), "subscriber_id")
     codes = F.array_distinct(F.concat(F.coalesce("origins", F.array().cast("array<string>")), F.array("home_airport_id")))
-    watched = watching.select("subscriber_id", "email", "min_deal_value", F.col("max_price").alias("dearest"), F.explode(codes).alias("origin_airport_cd"))
-    wanted = (F.col("deal_value") >= F.col("min_deal_value")) & (F.col("dearest").isNull() | (F.col("quote_price") <= F.col("dearest")))
-    return (watched.join(scored, "origin_airport_cd").where(wanted)
-            .withColumnRenamed("scored_link", "deep_link").select(*ALERT_COLUMNS).distinct())
+    watched = watching.select("subscriber_id", "email", F.struct("min_deal_value", "max_price").alias("limit"), F.explode(codes).alias("origin_airport_cd"))
+    watchers = watched.groupBy("subscriber_id", "email", "origin_airport_cd").agg(F.collect_set("limit").alias("limits"))
+
+    def passed(limit: Column) -> Column:
+        return (F.col("deal_value") >= limit["min_deal_value"]) & (limit["max_price"].isNull() | (F.col("quote_price") <= limit["max_price"]))
+
+    return (watchers.join(scored, "origin_airport_cd").where(F.exists("limits", passed))
+            .withColumnRenamed("scored_link", "deep_link").select(*ALERT_COLUMNS))
 
 
 def backtest(partials: DataFrame, first_day, last_day, days: int = 28) -> DataFrame:

@@ -4,9 +4,11 @@ import datetime as dt
 import json
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
+from skyfare.operators import alerts
 from skyfare.plans import fares, followup
 from skyfare.sources.files import read_route_seed
 
@@ -66,3 +68,18 @@ def test_direct_fares_have_at_most_one_leg(spark, data_root):
     legs = followup.load_flight_legs(spark, folder).groupBy(*key).count()
     joined = fares.loaded_facts(spark, folder).join(legs, key, "left").fillna(0, ["count"])
     assert joined.where("direct_flight <> (count <= 1)").isEmpty()
+
+
+def test_repeated_rules_are_merged_before_deals_are_joined(spark):
+    """Subscribers, rules and deals are made up for the test."""
+    subscribers = spark.createDataFrame([(1, "a@example.test", "AAA"), (2, None, "BBB")], "subscriber_id long, email string, home_airport_id string")
+    rules = spark.createDataFrame(
+        [(1, ["BBB", None, "BBB"], Decimal(5), None)] * 2 + [(1, ["BBB"], Decimal(1), Decimal(9)), (2, None, None, None), (3, ["AAA"], Decimal(0), None)],
+        "subscriber_id long, origins array<string>, min_deal_value decimal(12,2), max_price decimal(12,2)")
+    deals = [("AAA", "X", 8, 2), ("AAA", "Y", 10, 2), ("BBB", "X", 10, 7), ("BBB", "Y", 8, None), (None, "X", 1, 9)]
+    scored = spark.createDataFrame(deals, "origin_airport_cd string, destination_airport_cd string, quote_price int, deal_value int").selectExpr(
+        "*", "current_date() AS deal_date", "quote_price AS average_price", "'link' AS scored_link")
+    found = alerts.deal_alerts(scored, rules, subscribers)
+    assert sorted((r.subscriber_id, r.origin_airport_cd, r.destination_airport_cd) for r in found.collect()) == [(1, "AAA", "X"), (1, "BBB", "X")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
