@@ -37,6 +37,19 @@ def test_landing_files_including_zero_byte(spark, tmp_dir):
     assert got == [(dt.date(2021, 3, 5), "NYC", "LAS", 2, ""), (dt.date(2021, 3, 5), "NYC", "MIA", 1, '{"data": []}\n')]
 
 
+def test_small_landing_files_share_tasks(spark, tmp_dir):
+    os.makedirs(os.path.join(tmp_dir, "05-03-2021"))
+    for week in range(200):
+        with open(os.path.join(tmp_dir, "05-03-2021", f"NYC_MIA_{week}.json"), "w") as fh:
+            fh.write("{}")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        found = files.read_landing_files(spark, tmp_dir)
+        assert found.rdd.getNumPartitions() < 100 and found.count() == 200
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_landing_appends_keep_every_row(spark, tmp_dir):
     t = dt.datetime(2026, 6, 1, 8)
     rows = [(dt.date(2026, 6, 1), "A", "B", 1, "u", " x ", None, t)] * 2 + \
