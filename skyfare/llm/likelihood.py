@@ -7,10 +7,11 @@ they occur: P(word) = (count + a * lattice) / (total + a), where ``a`` is chosen
 training word is best foretold by the others. A document's probability is that of its
 words and one end mark.
 
-Texts are read once and turned into blocks of word numbers with a word list each. Only the
-word lists are joined with the corpus counts, by 64-bit hashes, and come back as one list per block, so a
-document's words are never dealt out one by one. Nothing that grows with the corpus
-reaches the driver; the pieces, whose number is fixed, are broadcast.
+Texts are read once and turned into word numbers, with one word list for a block of many texts.
+Only the word lists are joined with the corpus counts, by 64-bit hashes, and meet their block's
+texts again, so a document's words are never dealt out one by one. Documents and words are rows of
+their own and one block is summed up at a time, so memory doesn't grow with the corpus. Nothing
+that grows with it reaches the driver; the pieces, whose number is fixed, are broadcast.
 
 Null and empty texts consist of the end mark alone. Texts are lower-cased (A-Z only).
 """
@@ -41,7 +42,7 @@ ROUNDS = 3
 PRIORS = tuple(10.0**k for k in range(1, 13))
 #: Bytes of words scored together; memory grows with them, and many words are scored as fast as few.
 SCORED_BYTES = 200_000
-BLOCK = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, codes array<int>, words array<binary>, trained array<long>"
+BLOCK = "block long, doc_id long, held_out boolean, codes array<int>, code int, word binary, n long"
 
 
 class Totals(NamedTuple):
@@ -51,12 +52,19 @@ class Totals(NamedTuple):
     prior: float
 
 
-def _lists(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
-    return pa.array([values], pa.list_(kind))
+def _rows(number: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of one block; columns that aren't given are null."""
+    kinds = {"block": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "codes": pa.list_(pa.int32()), "code": pa.int32(), "word": pa.binary(), "n": pa.int64()}
+    columns["block"] = pa.array(np.full(size, number), pa.int64())
+    return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(size, kind) for c, kind in kinds.items()], list(kinds))
 
 
 def blocks(documents: DataFrame) -> DataFrame:
-    """Rows of many whole documents each: word numbers of every text and the words they stand for."""
+    """A row per document with its words' numbers, and a row per word of a block of documents.
+
+    ``code`` is null for documents; for words it is their number within the block, and ``n`` how
+    often documents that aren't held out have them.
+    """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -75,10 +83,9 @@ def blocks(documents: DataFrame) -> DataFrame:
                 every = np.concatenate([np.zeros(0, np.int32), *found])
                 learnt = np.repeat(~held.to_numpy(zero_copy_only=False).astype(bool), sizes)
                 trained = np.bincount(every[learnt], minlength=len(codes))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([number], pa.int64()), _lists(ids.to_pylist(), pa.int64()), _lists(held.to_pylist(), pa.bool_()), _lists(sizes, pa.int32()),
-                    _lists(every, pa.int32()), _lists(list(codes), pa.binary()), _lists(trained, pa.int64())],
-                    ["block", "doc_id", "held_out", "sizes", "codes", "words", "trained"])
+                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                yield _rows(number, len(sizes), doc_id=ids.cast(pa.int64()), held_out=held, codes=pa.ListArray.from_arrays(ends, pa.array(every, pa.int32())))
+                yield _rows(number, len(codes), code=pa.array(np.arange(len(codes)), pa.int32()), word=pa.array(list(codes), pa.binary()), n=pa.array(trained, pa.int64()))
                 number += 1
 
     return documents.select("doc_id", "held_out", "text").mapInArrow(packed, BLOCK)
@@ -147,39 +154,36 @@ def document_scores(documents: DataFrame, pieces: list[bytes]) -> DataFrame:
     """
     packed = written(blocks(documents), "word-blocks")
     ends = documents.where("NOT held_out").count()
-    listed = packed.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("code", "w")).select("block", "code", F.col("w.words").alias("word"), F.col("w.trained").alias("n"))
+    listed = packed.where("code IS NOT NULL").select("block", "code", "word", "n")
     counts = written(listed.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     words = written(spelled(counts, fit_pieces(counts, Lattice(pieces))), "word-scores")
     totals = totals_of(words, ends)
     by_hash = words.select(F.xxhash64("word").alias("hash"), "n", "lattice")
-    returned = listed.select("block", "code", F.xxhash64("word").alias("hash")).join(by_hash, "hash").groupBy("block").agg(F.collect_list(F.struct("code", "n", "lattice")).alias("known"))
+    returned = listed.select("block", "code", F.xxhash64("word").alias("hash")).join(by_hash, "hash").select(F.col("block").alias("of_block"), "code", "n", "lattice")
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(texts: pa.Table, known: pa.Table) -> pa.Table:
         n_all, n_distinct, n_end, prior = totals
         end_share = (n_end + 1) / (n_all + 2)
-        for batch in batches:
-            for k in range(len(batch)):
-                block = {c: batch.column(c)[k].values for c in batch.schema.names if c != "block"}
-                sizes, codes = (block[c].to_numpy() for c in ("sizes", "codes"))
-                known = block["known"]
-                seen, lattice = np.zeros(len(known or ())), np.zeros(len(known or ()))
-                if len(seen):
-                    at, n, spelling = (known.field(i).to_numpy() for i in range(3))
-                    seen[at], lattice[at] = n, spelling
-                base = np.log10((seen + 1) / (n_all + n_distinct + 1))
-                smooth = np.logaddexp(np.log(np.maximum(seen, 1e-300)), math.log(prior * (1 - end_share)) + lattice)
-                score = (smooth - math.log(n_all + prior)) / math.log(10)
-                document = np.repeat(np.arange(len(sizes)), sizes)
-                sums = [np.bincount(document, x[codes], len(sizes)) for x in (seen > 0, base, score)]
-                base_end = math.log10((n_end + 1) / (n_all + n_distinct + 1))
-                score_end = math.log10((n_end + prior * end_share) / (n_all + prior))
-                yield pa.RecordBatch.from_arrays([
-                    block["doc_id"], block["held_out"], pa.array(sizes.astype(np.int64) + 1), pa.array(sums[0].astype(np.int64) + (n_end > 0)),
-                    pa.array(np.full(len(sizes), n_all, np.int64)), pa.array(sums[1] + base_end), pa.array(sums[2] + score_end)],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return packed.select("block", "doc_id", "held_out", "sizes", "codes").join(returned, "block", "left").mapInArrow(summed, kinds)
+        seen, lattice = np.zeros(len(known)), np.zeros(len(known))
+        at = known.column("code").to_numpy()
+        seen[at], lattice[at] = known.column("n").to_numpy(), known.column("lattice").to_numpy()
+        base = np.log10((seen + 1) / (n_all + n_distinct + 1))
+        smooth = np.logaddexp(np.log(np.maximum(seen, 1e-300)), math.log(prior * (1 - end_share)) + lattice)
+        score = (smooth - math.log(n_all + prior)) / math.log(10)
+        lists = texts.column("codes").combine_chunks()
+        sizes, codes = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+        document = np.repeat(np.arange(len(sizes)), sizes)
+        sums = [np.bincount(document, x[codes], len(sizes)) for x in (seen > 0, base, score)]
+        base_end = math.log10((n_end + 1) / (n_all + n_distinct + 1))
+        score_end = math.log10((n_end + prior * end_share) / (n_all + prior))
+        return pa.table({
+            "doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": sizes.astype(np.int64) + 1,
+            "n_known": sums[0].astype(np.int64) + (n_end > 0), "train_tokens": np.full(len(sizes), n_all, np.int64),
+            "base_score": sums[1] + base_end, "score": sums[2] + score_end})
+
+    texts = packed.where("code IS NULL").select("block", "doc_id", "held_out", "codes")
+    return texts.groupBy("block").cogroup(returned.groupBy("of_block")).applyInArrow(summed, kinds)
 
 
 def likelihood_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -149,6 +149,14 @@ def test_likelihood_counts_and_base(spark):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_no_row_holds_a_block_of_documents(spark):
+    texts = random_texts(12, 40)
+    sizes = [len((t or "").encode().split()) for t in texts]
+    rows = likelihood.blocks(documents(spark, texts).selectExpr("doc_id", "text", "false AS held_out")).collect()
+    assert sorted((r.doc_id, len(r.codes)) for r in rows if r.code is None) == list(enumerate(sizes))
+    assert sum(r.n for r in rows if r.code is not None) == sum(sizes)
+
+
 def test_many_long_words_are_scored_in_parts(spark):
     """Invented words of 500 letters, and one of more bytes than are scored together."""
     random.seed(6)
