@@ -33,11 +33,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyfare.llm.batches import slices
 from skyfare.llm.components import components
 from skyfare.llm.tables import maybe_in, written
 
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 50_000
 #: Shingles on each side of a square of comparisons.
 SQUARE = 500_000
 
@@ -131,20 +132,23 @@ def _bytes(texts: pa.Array):
     return (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in texts.cast(pa.large_binary()))
 
 
+def sets_in_parts(batches: Iterator[pa.Array], width: int) -> Iterator[list[np.ndarray]]:
+    """The shingle set of every text, in order, for a few MB of text at a time."""
+    for batch in batches:
+        for texts in slices(batch):
+            yield [shingle_set(text, width) for text in _bytes(texts)]
+    HASHES.clear()
+
+
 def indexed(text: str | Column, rule: Similarity) -> Column:
     """A struct of the set's size, a digest of the set, and its index keys."""
 
     @F.arrow_udf("n_shingles long, digest string, keys array<long>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            sizes, digests, found = [], [], []
-            for text in _bytes(texts):
-                shingles = shingle_set(text, rule.width)
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_hexdigest(shingles.tobytes()))
-                found.append(keys(shingles, rule))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), _lists(found)], ["n_shingles", "digest", "keys"])
-        HASHES.clear()
+        for sets in sets_in_parts(batches, rule.width):
+            sizes = pa.array([len(shingles) for shingles in sets], pa.int64())
+            digests = pa.array([xxhash.xxh3_128_hexdigest(shingles.tobytes()) for shingles in sets], pa.string())
+            yield pa.StructArray.from_arrays([sizes, digests, _lists([keys(shingles, rule) for shingles in sets])], ["n_shingles", "digest", "keys"])
 
     return described(text)
 
@@ -154,9 +158,7 @@ def shingled(text: str | Column, width: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield _lists([shingle_set(text, width) for text in _bytes(texts)])
-        HASHES.clear()
+        yield from map(_lists, sets_in_parts(batches, width))
 
     return hashed(text)
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -128,6 +129,14 @@ def test_similar_sets_share_a_key(rule):
     assert similar > 500
 
 
+def test_shingles_of_long_texts_come_in_parts():
+    # Made-up texts: 1.5 MB of words each, then two short ones.
+    texts = [" ".join(f"{start + i:06}" for i in range(215_000)) for start in (0, 300_000)] + ["a b c d e f", None]
+    parts = list(near_duplicates.sets_in_parts(iter([pa.array(texts), pa.array([], pa.string())]), 5))
+    assert [[len(shingles) for shingles in part] for part in parts] == [[214_996], [214_996, 2, 0]]
+    assert not near_duplicates.HASHES
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     assert {r.component for r in components.components(edges).collect()} == {0}
